@@ -122,5 +122,7 @@ def export_csv(df: DataFrame, path: str, columns: list[str]) -> None:
         .option("escape", '"')
         .option("nullValue", None)
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

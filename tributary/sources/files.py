@@ -34,6 +34,8 @@ def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
         .option("inferSchema", True)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
@@ -52,6 +54,8 @@ def scan_csv_declared(
         .option("header", header)
         .option("sep", delimiter)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .csv(pattern)
     )
