@@ -73,8 +73,7 @@ def decoded_file_name(path_col: Column) -> Column:
 def scan_text_objects(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Each object (file) as one UTF-8 string, with its base file name.
 
-    Zero-byte files yield no row from Spark's text reader; callers that must audit
-    them list the folder with the ``binaryFile`` source instead.
+    Zero-byte files yield no row from Spark's file sources.
     """
     reader = spark.read.option("wholetext", True)
     if glob:
@@ -87,7 +86,10 @@ def scan_text_objects(spark: SparkSession, path: str, glob: str | None = None) -
 
 
 def scan_binary_objects(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Each object as bytes with its file name and length; zero-byte files included."""
+    """Each object as bytes with its file name and length.
+
+    Spark's file sources skip zero-byte files, so those have no row here either.
+    """
     reader = spark.read.format("binaryFile")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
