@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.operators import relational, series
-from tributary.session import prepare, run_dir
+from tributary.operators import arima, relational, series
+from tributary.session import prepare, run_dir, ship_package, shared_dir
 from tributary.sinks.tables import drop_table, table_replace
 from tributary.sources.files import read_table, table_path
 
@@ -67,8 +67,10 @@ def station_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holidays(spark: SparkSession) -> DataFrame:
+    """US federal holidays from the training range's first year to the year after it
+    ends, so forecasts past the range see their holidays too."""
     lo = int(TRAIN_FROM[:4])
-    hi = int(TRAIN_TO[:4])
+    hi = int(TRAIN_TO[:4]) + 1
     return series.holiday_calendar(spark, lo, hi, "US")
 
 
@@ -90,6 +92,88 @@ def station_ar1_forecast(spark: SparkSession, data_dir: str, horizon: int = 30)
     return series.ar1_forecast(fit, s, KEY, DATE, VALUE, horizon)
 
 
+MODEL_NAME = "station_demand_model"
+HORIZON = 30
+
+
+def _fit(spark: SparkSession, s: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Model table and holiday-effect table for a gap-filled series."""
+    ship_package(spark)
+    holidays = _holidays(spark)
+    prepared = arima.prepare_residuals(s, holidays, KEY, DATE, VALUE)
+    return arima.fit_models(prepared), arima.holiday_effect_table(prepared, holidays)
+
+
+def station_forecast_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit one automatically chosen seasonal ARIMA model per station, with US holidays.
+
+    The model table replaces any earlier one of the same name in the shared folder.
+    """
+    spark = prepare(spark)
+    models, _ = _fit(spark, station_series_gap_fill(spark, data_dir))
+    path = f"{shared_dir(spark)}/models/{MODEL_NAME}"
+    stored = table_replace(models.withColumnRenamed("key", KEY), path)
+    return stored
+
+
+def station_forecast_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit diagnostics per station: orders, observations, variance, log likelihood, AIC."""
+    spark = prepare(spark)
+    models, _ = _fit(spark, station_series_gap_fill(spark, data_dir))
+    return models.select(
+        F.col("key").alias(KEY), "p", "d", "q", "n_obs", "variance", "log_likelihood", "aic"
+    )
+
+
+def station_forecast_30d(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON, station_ids: list[int] | None = None
+) -> DataFrame:
+    """Daily trip forecasts for the ``horizon`` days after each station's series ends.
+
+    With ``station_ids`` only those stations' series are fitted and forecast (the
+    filter is applied to the series, before any model work).
+    """
+    spark = prepare(spark)
+    s = station_series_gap_fill(spark, data_dir)
+    if station_ids is not None:
+        s = s.where(F.col(KEY).isin(list(station_ids)))
+    models, effects = _fit(spark, s)
+    fc = arima.forecast(models, _holidays(spark), effects, horizon)
+    return fc.select(
+        F.col("key").alias(KEY), F.col("date").cast("timestamp").alias("forecast_timestamp"), "forecast_value"
+    ).orderBy(KEY, "forecast_timestamp")
+
+
+def forecast_range_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest forecast day and the number of forecast rows."""
+    fc = station_forecast_30d(spark, data_dir)
+    return fc.agg(
+        F.min("forecast_timestamp").alias("min_forecast_timestamp"),
+        F.max("forecast_timestamp").alias("max_forecast_timestamp"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+
+
+def forecast_backtest_vs_naive(
+    spark: SparkSession, data_dir: str, holdout: int = HORIZON, min_dates: int = 60
+) -> DataFrame:
+    """Hold out each station's last 30 days, fit on the rest, and compare the model's
+    mean absolute error with repeating the last training value."""
+    spark = prepare(spark)
+    split = arima.split_holdout(station_series_gap_fill(spark, data_dir), KEY, DATE, holdout, min_dates)
+    train = split.where(~F.col("_holdout")).select(KEY, DATE, VALUE)
+    test = split.where(F.col("_holdout")).select(F.col(KEY).alias("key"), F.col(DATE).alias("date"), F.col(VALUE).alias("actual"))
+    models, effects = _fit(spark, train)
+    fc = arima.forecast(models, _holidays(spark), effects, holdout)
+    last = train.groupBy(KEY).agg(F.max_by(VALUE, DATE).alias("last_value"), F.count(F.lit(1)).alias("n_train"))
+    scored = test.join(fc, ["key", "date"]).join(last.withColumnRenamed(KEY, "key"), "key")
+    return scored.groupBy("key").agg(
+        F.first("n_train").alias("n_train"),
+        F.avg(F.abs(F.col("actual") - F.col("forecast_value"))).alias("mae_model"),
+        F.avg(F.abs(F.col("actual") - F.col("last_value"))).cast("double").alias("mae_naive"),
+    ).select(F.col("key").alias(KEY), F.col("n_train").cast("bigint").alias("n_train"), "mae_model", "mae_naive")
+
+
 def station_trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of trip duration per start station.
 
