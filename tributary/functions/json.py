@@ -4,11 +4,15 @@ Spark's ``try_parse_json`` reads the first JSON value and ignores what follows i
 so text is wrapped as ``[<text>,<sentinel>]``: the wrapper parses to a two-element
 array ending in the sentinel only when the text is exactly one JSON value
 (surrounding blanks allowed). Everything is a native expression over variants.
+
+Parsing is the expensive step, so the frame-level helpers parse once per row in
+their own projection and later expressions refer to the parsed column; Spark does
+not merge a projection into the next when that would repeat an expensive expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -29,15 +33,20 @@ def _wrapped(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"\\u0001end-of-value"]')))
 
 
-def parse_json_value(text: Column) -> Column:
-    """The single JSON value of ``text`` as a variant; SQL null when it is not one value."""
-    w = _wrapped(text)
-    ok = (F.try_variant_get(w, "$[1]", "string") == F.lit(_SENTINEL)) & _size_is_two(w)
+def _value_of_wrapped(w: Column) -> Column:
+    ok = (F.try_variant_get(w, "$[1]", "string") == F.lit(_SENTINEL)) & (
+        F.size(F.try_variant_get(w, "$", "array<variant>")) == 2
+    )
     return F.when(ok, F.variant_get(w, "$[0]", "variant"))
 
 
-def _size_is_two(w: Column) -> Column:
-    return F.size(F.try_variant_get(w, "$", "array<variant>")) == 2
+def parse_json_value(text: Column) -> Column:
+    """The single JSON value of ``text`` as a variant; SQL null when it is not one value.
+
+    As a single expression the parse may run more than once per row; prefer
+    ``with_json_value`` on a DataFrame.
+    """
+    return _value_of_wrapped(_wrapped(text))
 
 
 def is_json_object(v: Column) -> Column:
@@ -50,8 +59,17 @@ def parse_json_object(text: Column) -> Column:
     return F.when(is_json_object(v), v)
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, "$." + _quote_path(name), "variant")
+def with_json_value(df: DataFrame, text: Column, name: str, objects_only: bool = False) -> DataFrame:
+    """``df`` plus column ``name``: the text's single JSON value (or object) as a variant.
+
+    The text is parsed once per row.
+    """
+    staged = df.withColumn("_json_wrapped", _wrapped(text))
+    value = _value_of_wrapped(F.col("_json_wrapped"))
+    staged = staged.withColumn(name, value).drop("_json_wrapped")
+    if objects_only:
+        staged = staged.withColumn(name, F.when(is_json_object(F.col(name)), F.col(name)))
+    return staged
 
 
 def _quote_path(name: str) -> str:
@@ -60,30 +78,23 @@ def _quote_path(name: str) -> str:
     return "['" + name.replace("'", "\\'") + "']"
 
 
-def _kind(v: Column, name: str) -> Column:
-    return F.schema_of_variant(_field(v, name))
-
-
 _INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 
 
-def _field_fits(v: Column, name: str, dtype: DataType) -> Column:
-    """True when the object's field is absent, JSON null, or of the declared type."""
-    kind = _kind(v, name)
+def _fits(kind: Column, typed: Column, dtype: DataType) -> Column:
+    """True when a field is absent, JSON null, or holds a value of the declared type."""
     absent = kind.isNull() | (kind == F.lit("VOID"))
     if isinstance(dtype, LongType):
-        fits = kind.rlike(_INTEGRAL) & F.try_variant_get(v, "$." + _quote_path(name), "bigint").isNotNull()
+        fits = kind.rlike(_INTEGRAL) & typed.isNotNull()
     elif isinstance(dtype, DoubleType):
         fits = kind.rlike(_NUMERIC)
     elif isinstance(dtype, StringType):
         fits = kind == F.lit("STRING")
     elif isinstance(dtype, TimestampType):
-        fits = (kind == F.lit("STRING")) & F.try_variant_get(
-            v, "$." + _quote_path(name), "timestamp"
-        ).isNotNull()
+        fits = (kind == F.lit("STRING")) & typed.isNotNull()
     else:
-        fits = F.try_variant_get(v, "$." + _quote_path(name), dtype.simpleString()).isNotNull()
+        fits = typed.isNotNull()
     return absent | fits
 
 
@@ -95,23 +106,28 @@ def typed_fields(v: Column, schema: StructType) -> list[Column]:
     ]
 
 
-def classify_json_record(text: Column, schema: StructType) -> tuple[Column, Column, Column]:
-    """Classify JSON text against a declared record schema.
+def classify_json_records(df: DataFrame, text: Column, schema: StructType) -> DataFrame:
+    """``df`` plus ``raw_text``, ``is_null_literal``, ``error`` and the declared fields.
 
-    Returns ``(value, is_null_literal, error)``: ``value`` is the parsed variant,
-    ``is_null_literal`` marks the JSON literal ``null`` (to be dropped), and ``error``
-    is ``Invalid JSON`` for text that is not exactly one JSON value (or is absent),
-    ``Schema mismatch`` for a non-object or a present field of the wrong type, else null.
+    ``error`` is ``Invalid JSON`` for text that is not exactly one JSON value (or is
+    absent), ``Schema mismatch`` for a non-object or a present field of the wrong
+    type, else null; ``is_null_literal`` marks the JSON literal ``null``. Unknown keys
+    are ignored; missing keys and JSON nulls give null fields.
     """
-    v = parse_json_value(text)
-    is_null = F.coalesce(F.is_variant_null(v), F.lit(False))
+    parsed = with_json_value(df.withColumn("raw_text", text), F.col("raw_text"), "_jv")
+    v = F.col("_jv")
+    kinds = [F.schema_of_variant(F.variant_get(v, "$." + _quote_path(f.name), "variant")).alias(f"_kind_{i}")
+             for i, f in enumerate(schema.fields)]
+    staged = parsed.select("*", F.schema_of_variant(v).alias("_kind"), *kinds, *typed_fields(v, schema))
     fits = F.lit(True)
-    for f in schema.fields:
-        fits = fits & _field_fits(v, f.name, f.dataType)
+    for i, f in enumerate(schema.fields):
+        fits = fits & _fits(F.col(f"_kind_{i}"), F.col(f.name), f.dataType)
+    is_null = F.coalesce(F.col("_kind") == F.lit("VOID"), F.lit(False))
     error = (
         F.when(v.isNull(), F.lit(INVALID_JSON))
         .when(is_null, F.lit(None))
-        .when(~is_json_object(v), F.lit(SCHEMA_MISMATCH))
+        .when(~F.col("_kind").startswith("OBJECT"), F.lit(SCHEMA_MISMATCH))
         .when(~fits, F.lit(SCHEMA_MISMATCH))
     ).cast("string")
-    return v, is_null, error
+    out = staged.withColumn("is_null_literal", is_null).withColumn("error", error)
+    return out.drop("_jv", "_kind", *[f"_kind_{i}" for i in range(len(schema.fields))])

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.functions.json import parse_json_object
+from tributary.functions.json import with_json_value
 from tributary.functions.markup import readable_text, strip_tags
 from tributary.operators import relational
 from tributary.operators.summarize import summarize
@@ -19,26 +19,33 @@ from tributary.sources.files import read_table
 MAX_SUMMARY_TOKENS = 120
 
 
-def requested_url(body: Column) -> tuple[Column, Column]:
-    """``(url, status)`` of a request body: 400 unless it is a JSON object with a usable 'url'.
+def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
+    """``requests`` plus ``url`` and ``status``: 400 unless the body is a JSON object with a
+    usable 'url' (matched case-sensitively), else 200.
 
-    A string url is returned as is (untrimmed); another non-null value as its JSON text.
+    A string url is returned as is (untrimmed); another non-null value as its JSON
+    text. Each body is parsed once.
     """
-    doc = parse_json_object(body)
-    value = F.variant_get(doc, "$.url", "variant")
-    kind = F.schema_of_variant(value)
-    text = F.when(kind == "STRING", F.variant_get(doc, "$.url", "string")).when(
-        value.isNotNull() & (kind != "VOID"), F.to_json(value)
+    parsed = with_json_value(requests, F.col(body), "_doc", objects_only=True)
+    staged = parsed.withColumn("_url", F.variant_get(F.col("_doc"), "$.url", "variant")).withColumn(
+        "_kind", F.schema_of_variant(F.col("_url"))
+    )
+    text = F.when(F.col("_kind") == "STRING", F.variant_get(F.col("_url"), "$", "string")).when(
+        F.col("_url").isNotNull() & (F.col("_kind") != "VOID"), F.to_json(F.col("_url"))
+    )
+    usable = F.col("_text").isNotNull() & (F.col("_text") != "")
+    return (
+        staged.withColumn("_text", text)
+        .withColumn("url", F.when(usable, F.col("_text")))
+        .withColumn("status", F.when(usable, F.lit(200)).otherwise(F.lit(400)).cast("int"))
+        .drop("_doc", "_url", "_kind", "_text")
     )
-    usable = text.isNotNull() & (text != "")
-    return F.when(usable, text), F.when(usable, F.lit(200)).otherwise(F.lit(400)).cast("int")
 
 
 def summary_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with its url and status 200 or 400."""
     req = read_table(prepare(spark), data_dir, "summary_requests")
-    url, status = requested_url(F.col("body"))
-    return req.select("request_id", url.alias("url"), status.alias("status"))
+    return validate_requests(req).select("request_id", "url", "status")
 
 
 def latest_page_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +73,7 @@ def summarize_requests(requests: DataFrame, pages: DataFrame, max_tokens: int =
 
     Only pages some valid request names are summarised, each once.
     """
-    url, status = requested_url(F.col("body"))
-    req = requests.select("request_id", url.alias("url"), status.alias("status"))
+    req = validate_requests(requests).select("request_id", "url", "status")
     wanted = req.where(F.col("status") == 200).select("url").distinct()
     latest = latest_good_pages(pages.join(wanted, "url", "left_semi"))
     texts = latest.select("url", readable_text(F.col("html")).alias("text"))
