@@ -13,7 +13,7 @@ from tributary.functions.json import with_json_value
 from tributary.functions.markup import readable_text, strip_tags
 from tributary.operators import relational
 from tributary.operators.summarize import summarize
-from tributary.session import prepare, ship_package
+from tributary.session import prepare, shared_dir, ship_package
 from tributary.sources.files import read_table
 
 MAX_SUMMARY_TOKENS = 120
@@ -73,10 +73,14 @@ def summarize_requests(requests: DataFrame, pages: DataFrame, max_tokens: int =
 
     Only pages some valid request names are summarised, each once.
     """
-    req = validate_requests(requests).select("request_id", "url", "status")
+    # Checkpointed (to the shared checkpoint folder): the validated requests are used
+    # twice, and filters on their status must not be pushed below the body parse.
+    req = validate_requests(requests).select("request_id", "url", "status").checkpoint()
     wanted = req.where(F.col("status") == 200).select("url").distinct()
     latest = latest_good_pages(pages.join(wanted, "url", "left_semi"))
-    texts = latest.select("url", readable_text(F.col("html")).alias("text"))
+    # The readable text feeds several branches of the summary plan; it is
+    # checkpointed once so the markup work is not repeated per branch.
+    texts = latest.select("url", readable_text(F.col("html")).alias("text")).checkpoint()
     summaries = summarize(texts, "url", "text", max_tokens)
     joined = req.join(summaries, "url", "left")
     final_status = F.when((F.col("status") == 200) & F.col("summary").isNull(), F.lit(404)).otherwise(F.col("status"))
@@ -89,6 +93,7 @@ def summarize_requests(requests: DataFrame, pages: DataFrame, max_tokens: int =
 def page_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each summary request answered with an extractive summary or an error status."""
     ship_package(prepare(spark))
+    shared_dir(spark)
     return summarize_requests(read_table(spark, data_dir, "summary_requests"), read_table(spark, data_dir, "web_pages"))
 
 

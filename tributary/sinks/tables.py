@@ -102,9 +102,11 @@ def write_partitioned_by_day(df: DataFrame, path: str, day: str = "day", mode: s
     df.write.mode(mode).partitionBy(day).format("parquet").save(path)
 
 
-def read_days(spark: SparkSession, path: str, lo: str, hi: str, day: str = "day") -> DataFrame:
-    """Rows of a day-partitioned table for days in [lo, hi]; only those folders are listed."""
-    df = spark.read.parquet(path)
+def read_days(
+    spark: SparkSession, path: str, lo: str, hi: str, day: str = "day", schema: StructType | None = None
+) -> DataFrame:
+    """Rows of a day-partitioned table for days in [lo, hi]; only those folders are read."""
+    df = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
     return df.where(F.col(day).between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
 
 
