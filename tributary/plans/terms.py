@@ -78,18 +78,20 @@ def term_entity_tagging(spark: SparkSession, data_dir: str, recognizer: Recogniz
 def entity_trend_report(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Top daily terms with their entity label and the size of that label's group.
 
-    Only the report's distinct terms are tagged. Group sizes are aggregated and joined
-    back (at most one group per label), ordered by group size, then day, rank, term.
+    Only the report's distinct terms are tagged. The report holds at most k terms per
+    day (plus ties), so its size is bounded by the number of days, not by the table;
+    the group size is a count over the label window of those rows, which keeps the
+    scan and the tagging to one pass. Ordered by group size, then day, rank, term.
     """
     report = top_ranked_per_day(search_terms(spark, data_dir), k)
     tags = entities.tag_with_gazetteer(report.select("term"), "term", _gazetteer(spark, data_dir))
     tagged = report.join(tags, on="term", how="left").select(
         "refresh_date", "term", "search_rank", F.coalesce(F.col("ent"), F.lit("")).alias("ent")
     )
-    sizes = tagged.groupBy("ent").agg(F.count(F.lit(1)).alias("ttl"))
-    return tagged.join(F.broadcast(sizes), on="ent").select(
-        "refresh_date", "term", "search_rank", "ent", "ttl"
-    ).orderBy(F.col("ttl").desc(), F.col("refresh_date").desc(), F.col("search_rank"), F.col("term"))
+    ttl = F.count(F.lit(1)).over(Window.partitionBy("ent"))
+    return tagged.select("refresh_date", "term", "search_rank", "ent", ttl.alias("ttl")).orderBy(
+        F.col("ttl").desc(), F.col("refresh_date").desc(), F.col("search_rank"), F.col("term")
+    )
 
 
 def entity_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
