@@ -2,8 +2,8 @@
 
 Preparation is native Spark (``series``): the weekly profile and the holiday effects
 are estimated per key and removed, leaving a residual series per key. Only the order
-search runs in Python, once per key through ``applyInPandas``, on that key's daily
-values (one row per day, so a key's group is bounded by its date range, never by the
+search runs in Python, once per key in ``mapInPandas`` over partitions sorted by key,
+on that key's daily values (one row per day, so a key's group is bounded by its date range, never by the
 number of raw events behind it).
 
 Per key: the differencing order d (0 or 1) follows the KPSS level-stationarity test
@@ -83,6 +83,8 @@ def _roots_ok(coefs: np.ndarray, sign: float) -> bool:
 
 
 def _fit_arma(z: np.ndarray, e_hat: np.ndarray, p: int, q: int, const: bool, t0: int):
+    """Hannan-Rissanen second stage: regress z[t] on its lags and lagged first-stage
+    residuals; the fit is scored on the regression residuals (vectorised)."""
     n = len(z)
     cols = [np.ones(n - t0)] if const else []
     X = np.column_stack(cols + [_lagged(z, p, t0), _lagged(e_hat, q, t0)]) if (const or p or q) else np.empty((n - t0, 0))
@@ -93,17 +95,25 @@ def _fit_arma(z: np.ndarray, e_hat: np.ndarray, p: int, q: int, const: bool, t0:
     theta = beta[int(const) + p :]
     if not (_roots_ok(phi, -1.0) and _roots_ok(theta, 1.0)):
         return None
-    e = e_hat.copy()
-    for t in range(t0, n):
-        pred = c + sum(phi[i] * z[t - 1 - i] for i in range(p)) + sum(theta[j] * e[t - 1 - j] for j in range(q))
-        e[t] = z[t] - pred
-    res = e[t0:]
+    res = y - X @ beta if X.shape[1] else y
     sigma2 = float(res @ res / len(res))
     if not np.isfinite(sigma2):
         return None
     ll = -0.5 * len(res) * (np.log(2 * np.pi * max(sigma2, 1e-12)) + 1)
     k = p + q + int(const) + 1
-    return dict(const=c, ar=phi, ma=theta, e=e, variance=sigma2, log_likelihood=float(ll), aic=float(-2 * ll + 2 * k))
+    return dict(const=c, ar=phi, ma=theta, variance=sigma2, log_likelihood=float(ll), aic=float(-2 * ll + 2 * k))
+
+
+def _recursive_residuals(z: np.ndarray, e_hat: np.ndarray, fit: dict, t0: int) -> np.ndarray:
+    """One-step residuals of the chosen model, for the shocks its forecasts start from."""
+    p, q = len(fit["ar"]), len(fit["ma"])
+    e = e_hat.copy()
+    for t in range(t0, len(z)):
+        pred = fit["const"] + sum(fit["ar"][i] * z[t - 1 - i] for i in range(p)) + sum(
+            fit["ma"][j] * e[t - 1 - j] for j in range(q)
+        )
+        e[t] = z[t] - pred
+    return e
 
 
 def fit_one(r: np.ndarray) -> dict:
@@ -134,7 +144,7 @@ def fit_one(r: np.ndarray) -> dict:
                 best = dict(fit, p=p, q=q)
     if best is None:
         return mean_model
-    return dict(best, status="arima", d=d, z=z)
+    return dict(best, status="arima", d=d, z=z, e=_recursive_residuals(z, e_hat, best, t0))
 
 
 def _fit_groups(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -162,9 +172,42 @@ def _fit_groups(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def fit_models(prepared: DataFrame) -> DataFrame:
-    """One model row per key (schema ``MODEL_SCHEMA``)."""
-    return prepared.groupBy("key").applyInPandas(_fit_groups, MODEL_SCHEMA)
+def _fit_sorted_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fit every key of a partition sorted by (key, date); a key's rows may span batches."""
+    pending: list[pd.DataFrame] = []
+    for batch in batches:
+        if batch.empty:
+            continue
+        keys = batch["key"].to_numpy()
+        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        parts = np.split(np.arange(len(batch)), cuts)
+        for i, idx in enumerate(parts):
+            piece = batch.iloc[idx]
+            if pending and pending[0]["key"].iloc[0] != piece["key"].iloc[0]:
+                yield _fit_groups(pd.concat(pending, ignore_index=True))
+                pending = []
+            pending.append(piece)
+            if i < len(parts) - 1:
+                yield _fit_groups(pd.concat(pending, ignore_index=True))
+                pending = []
+    if pending:
+        yield _fit_groups(pd.concat(pending, ignore_index=True))
+
+
+def fit_models(prepared: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One model row per key (schema ``MODEL_SCHEMA``).
+
+    The input is small in bytes (one row per key and day) but every key costs CPU in
+    Python, so it is spread over an explicit number of partitions (default: the
+    session's shuffle partitions) by a hash of the key, sorted by key and date within
+    each partition, and fitted key by key with ``mapInPandas``. A repartition with an
+    explicit count is not coalesced by adaptive execution, whereas a grouped shuffle
+    of such small data would be merged into a handful of tasks.
+    """
+    spark = prepared.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = prepared.repartition(n, F.xxhash64("key")).sortWithinPartitions("key", "date")
+    return spread.mapInPandas(_fit_sorted_partition, MODEL_SCHEMA)
 
 
 def forecast_one(model: dict, horizon: int) -> np.ndarray:
