@@ -108,3 +108,35 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d)
     return out
+
+
+def project_derive(df: DataFrame, columns: list[str | Column] | None = None, **derived: Column) -> DataFrame:
+    """Select (and reorder or rename, via aliased columns) and add computed columns."""
+    out = df.select(*columns) if columns else df
+    return out.withColumns(derived) if derived else out
+
+
+def filter_not_null(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose value is present; for floating-point columns NaN counts as missing."""
+    c = F.col(col)
+    dtype = dict(df.dtypes)[col]
+    keep = c.isNotNull()
+    if dtype in ("double", "float"):
+        keep = keep & ~F.isnan(c)
+    return df.where(keep)
+
+
+def filter_range(df: DataFrame, col: str, lo=None, hi=None) -> DataFrame:
+    """Rows with ``lo <= col <= hi`` (either bound optional); pushed into Parquet scans."""
+    c = F.col(col)
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (c >= F.lit(lo))
+    if hi is not None:
+        cond = cond & (c <= F.lit(hi))
+    return df.where(cond)
+
+
+def distinct_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct combinations of the given columns (a GROUP BY without aggregates)."""
+    return df.select(*columns).distinct()

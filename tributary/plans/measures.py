@@ -72,11 +72,16 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_measures_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A measure CSV folder read back with the declared schema, header skipped."""
+    """A measure CSV folder read back with the declared schema, header skipped.
+
+    Only unquoted empty cells are null; a quoted empty cell is the empty string (the
+    null marker is set to a character that never appears in the files).
+    """
     return (
         spark.read.schema(MEASURE_SCHEMA)
         .option("header", True)
         .option("escape", '"')
+        .option("nullValue", "\u0000")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
