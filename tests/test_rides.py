@@ -166,3 +166,22 @@ def test_literal_payloads(spark):
     assert {k: got[k].error for k in ("7", "8", "9")} == dict.fromkeys(("7", "8", "9"), "Schema mismatch")
     assert got["12"].outcome == "stored" and got["12"].day == dt.date(2024, 6, 10)
     assert got["11"].raw_text is None and got["10"].raw_text is None and got["5"].raw_text == ""
+
+
+def test_ingest_restart_loses_and_repeats_nothing(spark, sf0001, tmp_path):
+    from tributary.streaming.topics import publish, read_batches, read_topic_stream
+
+    msgs = spark.read.parquet(f"{sf0001}/ride_messages.parquet")
+    cut = msgs.agg(F.percentile_approx("publish_time", 0.5)).first()[0]
+    topic, table, errors, ck = (str(tmp_path / x) for x in ("topic", "points", "errors", "ck"))
+    publish(msgs.where(F.col("publish_time") <= cut), topic, max_records_per_file=200)
+    rides.ingest(read_topic_stream(spark, topic, msgs.schema, 2), table, errors, ck)
+    first = rides.read_points(spark, table).count()
+    publish(msgs.where(F.col("publish_time") > cut), topic, max_records_per_file=200)
+    rides.ingest(read_topic_stream(spark, topic, msgs.schema, 2), table, errors, ck)
+    once = str(tmp_path / "once")
+    rides.ingest(read_topic_stream(spark, topic, msgs.schema, 100), once, str(tmp_path / "e2"), str(tmp_path / "ck2"))
+    both = sorted(map(tuple, rides.read_points(spark, table).select("message_id", "point_idx").collect()), key=repr)
+    single = sorted(map(tuple, rides.read_points(spark, once).select("message_id", "point_idx").collect()), key=repr)
+    assert 0 < first < len(both) and both == single
+    assert read_batches(spark, errors).count() == read_batches(spark, str(tmp_path / "e2")).count()
