@@ -52,3 +52,36 @@ def test_literal_lines(spark, tmp_path):
     assert sorted(r.RawContent for r in bad.collect()) == sorted(
         ["b,x,3", "c,4", "d,5,6,7", "a,99999999999999999999,1", 'a"b,1,2', "a,+5,1", "a, 5,1", "a,1.5,2"]
     )
+
+
+def test_classification_agrees_with_python_csv_reader(spark, sf001):
+    import csv
+    import re
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+
+    want_good, want_bad = Counter(), Counter()
+    for r in pq.read_table(f"{sf001}/measure_lines.parquet").to_pylist():
+        raw = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
+        text = raw[1:] if raw.startswith("﻿") else raw
+        if text in ("", "dim,amt,msr"):
+            continue
+        fields = next(csv.reader([text]))
+        ok = len(fields) == 3
+        vals = []
+        if ok:
+            vals.append(fields[0] if fields[0] != "" or text.startswith('""') else None)
+            for v in fields[1:]:
+                if v == "":
+                    vals.append(None)
+                elif re.fullmatch(r"-?[0-9]+", v) and -(2**63) <= int(v) < 2**63:
+                    vals.append(int(v))
+                else:
+                    ok = False
+        if ok:
+            want_good[tuple(vals)] += 1
+        else:
+            want_bad[raw] += 1
+    assert Counter(tuple(r) for r in measures.csv_load_with_rejects(spark, sf001).collect()) == want_good
+    assert Counter(r.RawContent for r in measures.csv_rejects(spark, sf001).collect()) == want_bad
