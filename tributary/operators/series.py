@@ -115,14 +115,6 @@ def holiday_calendar(spark: SparkSession, first_year: int, last_year: int, regio
     return spark.createDataFrame(rows, "holiday string, holiday_date date")
 
 
-def series_years(series: DataFrame, date_col: str) -> tuple[int, int]:
-    """First and last calendar year of a series table (one small aggregate)."""
-    row = series.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return (1970, 1970)
-    return (row["lo"].year, row["hi"].year)
-
-
 def holiday_effects(series: DataFrame, holidays: DataFrame, key: str, date_col: str, value_col: str) -> DataFrame:
     """Effect of each holiday on each key's series.
 
