@@ -78,7 +78,7 @@ def _quote_path(name: str) -> str:
     return "['" + name.replace("'", "\\'") + "']"
 
 
-_INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
+_INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 
 
