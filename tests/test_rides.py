@@ -185,3 +185,24 @@ def test_ingest_restart_loses_and_repeats_nothing(spark, sf0001, tmp_path):
     single = sorted(map(tuple, rides.read_points(spark, once).select("message_id", "point_idx").collect()), key=repr)
     assert 0 < first < len(both) and both == single
     assert read_batches(spark, errors).count() == read_batches(spark, str(tmp_path / "e2")).count()
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (jobs.taxi_stream_ingest, jobs.TAXI_STREAM_INGEST_SQL),
+        (jobs.taxi_stream_errors, jobs.TAXI_STREAM_ERRORS_SQL),
+        (jobs.taxi_snapshot_with_total, jobs.TAXI_SNAPSHOT_WITH_TOTAL_SQL),
+        (jobs.taxi_day_partition_counts, jobs.TAXI_DAY_PARTITION_COUNTS_SQL),
+        (jobs.taxi_points_for_days, jobs.TAXI_POINTS_FOR_DAYS_SQL),
+        (jobs.taxi_ingest_dedup_by_message, jobs.TAXI_INGEST_DEDUP_BY_MESSAGE_SQL),
+        (jobs.ride_latest_state_upsert, jobs.RIDE_LATEST_STATE_UPSERT_SQL),
+        (jobs.taxi_ride_summary, jobs.TAXI_RIDE_SUMMARY_SQL),
+        (jobs.taxi_status_counts_per_day, jobs.TAXI_STATUS_COUNTS_PER_DAY_SQL),
+    ],
+    ids=lambda x: getattr(x, "__name__", None) or "",
+)
+def test_matches_reference_sql(spark, sf001, query, sql):
+    from tests.oracle import assert_same, duck
+
+    assert_same(query(spark, sf001), duck(sf001), sql)
