@@ -19,7 +19,7 @@ def con(sf001):
     ],
     ids=lambda x: getattr(x, "__name__", None) or "",
 )
-def test_matches_reference_sql(spark, sf001, con, query, sql):
+def test_matches_checking_sql(spark, sf001, con, query, sql):
     assert_same(query(spark, sf001), con, sql)
 
 

@@ -17,7 +17,7 @@ def con(sf001):
     return duck(sf001)
 
 
-def reference_outcome(data):
+def expected_outcome(data):
     """(accepted, msg) for one base64 text payload, by the log's rules."""
     if data is None:
         return True, "None found"
@@ -37,25 +37,25 @@ def reference_outcome(data):
 
 
 @pytest.fixture(scope="module")
-def reference(sf001):
-    return [(r, *reference_outcome(r["data"])) for r in pq.read_table(f"{sf001}/bus_messages.parquet").to_pylist()]
+def expected(sf001):
+    return [(r, *expected_outcome(r["data"])) for r in pq.read_table(f"{sf001}/bus_messages.parquet").to_pylist()]
 
 
-def test_log_and_rejects_equal_reference(spark, sf001, reference):
+def test_log_and_rejects_equal_expected(spark, sf001, expected):
     log = messages.message_log_ingest(spark, sf001)
     assert log.columns == ["eventid", "received", "msg"]
     got = Counter((r.eventid, r.msg) for r in log.collect())
-    assert got == Counter((r["message_id"], m) for r, ok, m in reference if ok)
+    assert got == Counter((r["message_id"], m) for r, ok, m in expected if ok)
     assert log.where(F.col("received").isNull()).count() == 0
     rej = messages.message_log_rejects(spark, sf001).collect()
-    assert Counter((r.message_id, r.data) for r in rej) == Counter((r["message_id"], r["data"]) for r, ok, _ in reference if not ok)
+    assert Counter((r.message_id, r.data) for r in rej) == Counter((r["message_id"], r["data"]) for r, ok, _ in expected if not ok)
     assert all(r.reason for r in rej)
 
 
-def test_exactly_once_log(spark, sf001, reference):
+def test_exactly_once_log(spark, sf001, expected):
     once = messages.message_log_exactly_once(spark, sf001).collect()
     ids = [r.eventid for r in once]
-    assert len(ids) == len(set(ids)) == len({r["message_id"] for r, ok, _ in reference if ok})
+    assert len(ids) == len(set(ids)) == len({r["message_id"] for r, ok, _ in expected if ok})
 
 
 def test_exactly_once_survives_replay_and_batches(spark, tmp_path):

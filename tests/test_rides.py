@@ -26,7 +26,7 @@ def parse_ts(s):
 
 
 def classify(data):
-    """Reference outcome of one payload: ('stored', fields) | ('dropped', None) | ('error', (raw, cls))."""
+    """Expected outcome of one payload: ('stored', fields) | ('dropped', None) | ('error', (raw, cls))."""
     if data is None:
         return "error", (None, "Invalid JSON")
     try:
@@ -66,7 +66,7 @@ def classify(data):
 
 
 @pytest.fixture(scope="module")
-def reference(sf001):
+def expected(sf001):
     rows = pq.read_table(f"{sf001}/ride_messages.parquet").to_pylist()
     return [(r, *classify(r["data"])) for r in rows]
 
@@ -75,21 +75,21 @@ def norm(v):
     return round(v, 6) if isinstance(v, float) else v
 
 
-def test_ingest_and_errors_equal_reference(spark, sf001, reference):
+def test_ingest_and_errors_equal_expected(spark, sf001, expected):
     ing = jobs.run_ingest(spark, sf001)
     points = spark.read.parquet(ing.table)
     got = Counter(tuple(norm(r[c]) for c in FIELDS + ["day"]) for r in points.select(*rides.POINT_COLUMNS).collect())
-    want = Counter(tuple(norm(o[c]) for c in FIELDS + ["day"]) for _, k, o in reference if k == "stored")
+    want = Counter(tuple(norm(o[c]) for c in FIELDS + ["day"]) for _, k, o in expected if k == "stored")
     assert got == want
     errs = Counter((r.message_id, r.raw_text, r.error) for r in spark.read.parquet(ing.errors).collect())
-    want_e = Counter((r["message_id"], o[0], o[1]) for r, k, o in reference if k == "error")
+    want_e = Counter((r["message_id"], o[0], o[1]) for r, k, o in expected if k == "error")
     assert errs == want_e
-    dropped = sum(1 for _, k, _ in reference if k == "dropped")
-    assert sum(got.values()) + sum(errs.values()) + dropped == len(reference)
+    dropped = sum(1 for _, k, _ in expected if k == "dropped")
+    assert sum(got.values()) + sum(errs.values()) + dropped == len(expected)
 
 
-def test_reports_agree_with_reference(spark, sf001, reference):
-    stored = [(r, o) for r, k, o in reference if k == "stored"]
+def test_reports_agree_with_expected(spark, sf001, expected):
+    stored = [(r, o) for r, k, o in expected if k == "stored"]
     snap = jobs.taxi_snapshot_with_total(spark, sf001).collect()
     assert len(snap) == len(stored) and {r.ttl_records for r in snap} == {len(stored)}
 
@@ -118,9 +118,9 @@ def test_reports_agree_with_reference(spark, sf001, reference):
     assert status == dict(want)
 
 
-def test_ride_state_and_summary(spark, sf001, reference):
+def test_ride_state_and_summary(spark, sf001, expected):
     stored = {}
-    for r, k, o in reference:
+    for r, k, o in expected:
         if k == "stored":
             stored[r["message_id"]] = o
     state = {r.ride_id: r for r in jobs.ride_latest_state_upsert(spark, sf001).collect()}
@@ -140,9 +140,9 @@ def test_ride_state_and_summary(spark, sf001, reference):
         assert summary[ride].has_dropoff == any(o["ride_status"] == "dropoff" for o in pts)
 
 
-def test_hourly_approx_within_five_percent(spark, sf001, reference):
+def test_hourly_approx_within_five_percent(spark, sf001, expected):
     exact = {}
-    for r, k, o in reference:
+    for r, k, o in expected:
         if k == "stored" and o["timestamp"] is not None and o["ride_id"] is not None:
             exact.setdefault(o["timestamp"].replace(minute=0, second=0, microsecond=0), set()).add(o["ride_id"])
     got = {r.hour: r.approx_rides for r in jobs.taxi_distinct_rides_per_hour_approx(spark, sf001).collect()}
@@ -202,7 +202,7 @@ def test_ingest_restart_loses_and_repeats_nothing(spark, sf0001, tmp_path):
     ],
     ids=lambda x: getattr(x, "__name__", None) or "",
 )
-def test_matches_reference_sql(spark, sf001, query, sql):
+def test_matches_checking_sql(spark, sf001, query, sql):
     from tests.oracle import assert_same, duck
 
     assert_same(query(spark, sf001), duck(sf001), sql)

@@ -2,9 +2,9 @@
 
 Preparation is native Spark (``series``): the weekly profile and the holiday effects
 are estimated per key and removed, leaving a residual series per key. Only the order
-search runs in Python, once per key in ``mapInPandas`` over partitions sorted by key,
-on that key's daily values (one row per day, so a key's group is bounded by its date range, never by the
-number of raw events behind it).
+search runs in Python, once per key in ``mapInPandas`` over partitions sorted by
+key, on that key's daily values (one row per day, so a key's group is bounded by its
+date range, never by the number of raw events behind it).
 
 Per key: the differencing order d (0 or 1) follows the KPSS level-stationarity test
 (Kwiatkowski et al., 1992) at the 5% level; ARMA(p, q) for p <= 3, q <= 2 is

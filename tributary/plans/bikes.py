@@ -201,7 +201,7 @@ def parquet_load_replace_count(spark: SparkSession, data_dir: str, table: str =
     return spark.createDataFrame(rows, "n_rows bigint, n_columns int, column_names array<string>")
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for the
+# Checking SQL (DuckDB, tables registered as views under their names) for the
 # queries whose result is fully determined; the tests compare each query with it.
 
 DISTINCT_BIKE_TRIPS_SQL = """

@@ -103,7 +103,7 @@ def measure_dim_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.value_counts(good, "dim", "n")
 
 
-# Reference SQL (DuckDB). The bad-record table's messages are worded freely, so its
+# Checking SQL (DuckDB). The bad-record table's messages are worded freely, so its
 # SQL states only which raw lines are rejected.
 
 _CLASSIFIED_LINES_CTE = r"""

@@ -109,7 +109,7 @@ def page_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_count(pages.select(strip_tags(F.col("html")).alias("t")), "t")
 
 
-# Reference SQL (DuckDB).
+# Checking SQL (DuckDB).
 
 SUMMARY_REQUEST_VALIDATION_SQL = """
 WITH r AS (

@@ -108,7 +108,7 @@ def term_entity_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.select("refresh_date", "ent", "n", (F.col("n") / day_total).cast("double").alias("share"))
 
 
-# Reference SQL (DuckDB) for the fully determined queries.
+# Checking SQL (DuckDB) for the fully determined queries.
 
 TOP_TERMS_EXTENT_SQL = """
 SELECT min(refresh_date) AS min_refresh_date, max(refresh_date) AS max_refresh_date, count(*) AS records
