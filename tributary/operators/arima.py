@@ -200,9 +200,9 @@ def fit_models(prepared: DataFrame, partitions: int | None = None) -> DataFrame:
     The input is small in bytes (one row per key and day) but every key costs CPU in
     Python, so it is spread over an explicit number of partitions (default: the
     cluster's cores, ``defaultParallelism``) by a hash of the key, sorted by key and
-    date within each partition, and fitted key by key with ``mapInPandas``. A repartition with an
-    explicit count is not coalesced by adaptive execution, whereas a grouped shuffle
-    of such small data would be merged into a handful of tasks.
+    date within each partition, and fitted key by key with ``mapInPandas``. A
+    repartition with an explicit count is not coalesced by adaptive execution, whereas
+    a grouped shuffle of such small data would be merged into a handful of tasks.
     """
     n = partitions or prepared.sparkSession.sparkContext.defaultParallelism
     spread = prepared.repartition(n, F.xxhash64("key")).sortWithinPartitions("key", "date")
