@@ -23,6 +23,8 @@ def con(sf001):
         (bikes.station_weekday_profile, bikes.STATION_WEEKDAY_PROFILE_SQL, ["start_station_id", "weekday", "n_days", "mean_trips"]),
         (bikes.station_ar1_fit, bikes.STATION_AR1_FIT_SQL, ["start_station_id", "c", "phi", "n_pairs", "sigma2"]),
         (bikes.station_ar1_forecast, bikes.STATION_AR1_FORECAST_SQL, ["start_station_id", "forecast_timestamp", "forecast_value"]),
+        (bikes.station_ar1_forecast_interval, bikes.STATION_AR1_FORECAST_INTERVAL_SQL,
+         ["start_station_id", "forecast_timestamp", "forecast_value", "lower_95", "upper_95"]),
         (bikes.parquet_load_replace_count, bikes.PARQUET_LOAD_REPLACE_COUNT_SQL, ["n_rows", "n_columns", "column_names"]),
     ],
     ids=lambda x: getattr(x, "__name__", None) or "",
@@ -104,3 +106,14 @@ def test_duration_quantiles_within_rank_error(spark, sf001):
             target = math.ceil(q * n)
             positions = [i + 1 for i, x in enumerate(r.xs) if x == v]
             assert any(abs(p - target) <= 0.01 * n + 1e-9 for p in positions), (r.start_station_id, q, v)
+
+
+def test_ar1_interval_widens_and_brackets_the_forecast(spark, sf001):
+    rows = bikes.station_ar1_forecast_interval(spark, sf001).collect()
+    by_key = {}
+    for r in rows:
+        assert r.lower_95 <= r.forecast_value <= r.upper_95
+        by_key.setdefault(r.start_station_id, []).append((r.forecast_timestamp, r.upper_95 - r.lower_95))
+    for widths in by_key.values():
+        w = [x for _, x in sorted(widths)]
+        assert all(b >= a - 1e-9 for a, b in zip(w, w[1:]))

@@ -206,3 +206,22 @@ def test_matches_checking_sql(spark, sf001, query, sql):
     from tests.oracle import assert_same, duck
 
     assert_same(query(spark, sf001), duck(sf001), sql)
+
+
+def test_publish_delay_profile_within_rank_error(spark, sf001, expected):
+    import math
+
+    delays = {}
+    for r, k, o in expected:
+        if k == "stored" and o["timestamp"] is not None:
+            pub = r["publish_time"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+            delays.setdefault(o["day"], []).append((pub - o["timestamp"]).total_seconds())
+    got = {r.day: r for r in jobs.taxi_publish_delay_profile(spark, sf001).collect()}
+    assert set(got) == set(delays)
+    for day, xs in delays.items():
+        xs.sort()
+        g = got[day]
+        assert g.n_points == len(xs) and abs(g.max_delay_s - xs[-1]) < 1e-6
+        for q, v in ((0.5, g.p50_delay_s), (0.9, g.p90_delay_s)):
+            target = math.ceil(q * len(xs))
+            assert any(abs(i + 1 - target) <= 0.01 * len(xs) + 1 for i, x in enumerate(xs) if abs(x - v) < 1e-6)

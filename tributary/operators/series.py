@@ -205,3 +205,29 @@ def ar1_forecast(
         F.date_add(F.col("_last"), F.col("h")).cast("timestamp").alias("forecast_timestamp"),
         value.cast("double").alias("forecast_value"),
     )
+
+
+def ar1_forecast_interval(
+    fit: DataFrame, series: DataFrame, key: str, date_col: str, value_col: str, horizon: int = 30, z: float = 1.96
+) -> DataFrame:
+    """AR(1) forecasts with a normal prediction interval of ``z`` standard errors.
+
+    The h-step error variance is sigma2 * (1 + phi^2 + ... + phi^(2(h-1))); with a null
+    phi (the mean model) it is sigma2 at every step.
+    """
+    point = ar1_forecast(fit, series, key, date_col, value_col, horizon)
+    last = series.groupBy(key).agg(F.max(date_col).alias("_last"))
+    steps = point.join(last, key).join(fit.select(key, "phi", "sigma2"), key)
+    h = F.datediff(F.to_date("forecast_timestamp"), F.col("_last"))
+    var_h = F.when(F.col("phi").isNull(), F.col("sigma2")).otherwise(
+        F.aggregate(F.sequence(F.lit(0), h - 1), F.lit(0.0), lambda acc, j: acc + F.pow(F.col("phi"), 2 * j))
+        * F.col("sigma2")
+    )
+    se = F.sqrt(var_h)
+    return steps.select(
+        key,
+        "forecast_timestamp",
+        "forecast_value",
+        (F.col("forecast_value") - z * se).alias("lower_95"),
+        (F.col("forecast_value") + z * se).alias("upper_95"),
+    )

@@ -92,6 +92,13 @@ def station_ar1_forecast(spark: SparkSession, data_dir: str, horizon: int = 30)
     return series.ar1_forecast(fit, s, KEY, DATE, VALUE, horizon)
 
 
+def station_ar1_forecast_interval(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
+    """30-day AR(1) forecasts per station with 95% prediction intervals."""
+    s = station_series_gap_fill(spark, data_dir)
+    fit = series.ar1_fit(s, KEY, DATE, VALUE)
+    return series.ar1_forecast_interval(fit, s, KEY, DATE, VALUE, horizon)
+
+
 MODEL_NAME = "station_demand_model"
 HORIZON = 30
 
@@ -306,3 +313,21 @@ SELECT count(*) AS n_rows, 11::INTEGER AS n_columns,
         'end_station_id', 'end_station_name', 'bikeid', 'usertype', 'birth_year', 'gender'] AS column_names
 FROM bike_trips
 """
+
+STATION_AR1_FORECAST_INTERVAL_SQL = f"""
+WITH f AS ({STATION_AR1_FORECAST_SQL}),
+fit AS ({STATION_AR1_FIT_SQL}),
+last AS (SELECT start_station_id, max(trip_date) AS last_date FROM ({STATION_SERIES_GAP_FILL_SQL}) GROUP BY 1),
+steps AS (
+    SELECT f.*, fit.phi, fit.sigma2, date_diff('day', l.last_date, CAST(f.forecast_timestamp AS DATE)) AS h
+    FROM f JOIN fit USING (start_station_id) JOIN last l USING (start_station_id)
+),
+var AS (
+    SELECT *, CASE WHEN phi IS NULL THEN sigma2
+                   ELSE sigma2 * list_sum([pow(phi, 2 * j) FOR j IN range(0, h)]) END AS var_h
+    FROM steps
+)
+SELECT start_station_id, forecast_timestamp, forecast_value,
+       forecast_value - 1.96 * sqrt(var_h) AS lower_95, forecast_value + 1.96 * sqrt(var_h) AS upper_95
+FROM var
+"""
