@@ -75,7 +75,7 @@ def test_exactly_once_survives_replay_and_batches(spark, tmp_path):
     message_log.log_messages(stream(), log, rej, sub, exactly_once=True)
     publish(spark.createDataFrame(rows2, schema).coalesce(1), topic)
     message_log.log_messages(stream(), log, rej, sub, exactly_once=True)
-    got = sorted((r.eventid, r.msg) for r in read_batches(spark, log).collect())
+    got = sorted((r.eventid, r.msg) for r in message_log.read_log(spark, log).collect())
     assert got == [("m1", "it's"), ("m3", "None found"), ("m4", "")]
     assert [r.message_id for r in read_batches(spark, rej).collect()] == ["m2"]
 
