@@ -120,6 +120,22 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: np.nd
     return mix(sums + length.astype(np.uint64))
 
 
+def prefix_hashes(
+    data: np.ndarray, start: np.ndarray, length: np.ndarray, sizes: tuple[int, ...], fold: np.ndarray = SAME
+) -> np.ndarray:
+    """Hashes of the first bytes of spans, one column a size; 0 where a span isn't longer than the size."""
+    out = np.zeros((len(start), len(sizes)), np.uint64)
+    code = _BYTE_CODE[fold]
+    sums, last = np.zeros(len(start), np.uint64), max(len(data) - 1, 0)
+    for k in range(max(sizes)):
+        if len(start):
+            sums += code[data[np.minimum(start + k, last)]] * _POWERS[k]
+        if k + 1 in sizes:
+            salt = np.uint64((k + 1) * 0x9E3779B9)
+            out[:, sizes.index(k + 1)] = np.where(length > k + 1, mix(sums ^ salt), 0)
+    return out
+
+
 def words(column: pa.Array, separator: np.ndarray = SPACE, fold: np.ndarray = SAME) -> Words:
     """Words of every text: longest runs of bytes that are no separators."""
     data, offsets = text_bytes(column)
