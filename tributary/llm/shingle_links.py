@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tributary import session
 from tributary.llm import textarrays as ta
-from tributary.llm.columns import on_text, ready, table
+from tributary.llm.columns import free_name, on_text, ready, table
 from tributary.operators.graph import connected_components
 
 SHINGLE_WORDS = 3
@@ -38,6 +38,7 @@ BLOCK_ROWS = 1000
 GROUP_ROWS = 16
 CLASS_RATIO = 1.4
 FILTER_BITS = 23
+LAST = (1 << 63) - 1
 
 
 def shingle_sets(text: pa.Array, n: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -223,13 +224,13 @@ def compare_sets(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
 def shingle_links(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERCENT, block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, DataFrame]:
     """Sizes and nodes of all documents, and the component of each linked node.
 
-    The first table has ``doc_id``, ``size`` (of the shingle set) and ``node`` (null
-    without shingles), a row per document; the second ``node`` and ``component``.
+    The first table has ``doc_id``, ``text_hash``, ``size`` (of the shingle set) and ``node``
+    (null without shingles), a row per document; the second ``node`` and ``component``.
     """
     spark = ready(docs.sparkSession)
     session.shared_dir(spark)
-    signed = docs.select("doc_id", on_text(_signatures(percent, n), "struct<size:long,node:long,parts:array<long>>", F.col("text")).alias("s"))
-    signed = signed.select("doc_id", "s.*").checkpoint()
+    signed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), on_text(_signatures(percent, n), "struct<size:long,node:long,parts:array<long>>", F.col("text")).alias("s"))
+    signed = signed.select("doc_id", "text_hash", "s.*").checkpoint()
     families = _families(signed)
     compared = _blocks(families, block_rows).join(_sets_of(docs, families, n), "node")
 
@@ -242,6 +243,24 @@ def shingle_links(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERCEN
     return signed.drop("parts"), connected_components(edges)
 
 
+def drop_similar(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one row of each group of linked documents: that with the least id, null last.
+
+    Documents without shingles all stay.
+    """
+    rows, links = shingle_links(docs, n, percent)
+    rank, digest, group, copy = (free_name(docs, x) for x in ("rank", "text_hash", "group", "copy"))
+    found = rows.join(links, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    ranked = found.withColumn("rank", F.coalesce("doc_id", F.lit(LAST)))
+    first = ranked.where("group is not null").groupBy("group").agg(F.min(F.struct("rank", "text_hash")).alias("first"))
+    alone = ranked.where("group is null").select("rank", "text_hash", "group").distinct()
+    kept = first.select("first.rank", "first.text_hash", "group").unionByName(alone).toDF(rank, digest, group)
+    keyed = docs.withColumn(rank, F.coalesce("doc_id", F.lit(LAST))).withColumn(digest, F.xxhash64("text"))
+    # Rows equal in id and text are told apart by their order alone.
+    numbered = keyed.join(kept, [rank, digest]).withColumn(copy, F.row_number().over(Window.partitionBy(rank, digest).orderBy(rank)))
+    return numbered.where((F.col(copy) == 1) | F.col(group).isNull()).select(docs.columns)
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the size of its shingle set and the least id that links lead to."""
     rows, links = shingle_links(table(spark, data_dir, "documents"))
