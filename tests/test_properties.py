@@ -86,7 +86,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     from tests.oracle import rows_of_spark
     from tributary.plans import bikes, companies, terms
 
-    jobs = [bikes.station_name_variants, companies.company_fuzzy_pair_count, terms.entity_trend_report, bikes.station_ar1_fit]
+    jobs = [bikes.station_name_variants, companies.company_close_pair_count, terms.entity_trend_report, bikes.station_ar1_fit]
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         results = []

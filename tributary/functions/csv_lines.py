@@ -15,9 +15,10 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 # Each field is matched together with the comma before it (the line gets a leading
 # comma), so every match consumes input and an empty first field is not skipped.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,"]*)'
-INTEGER_TEXT = r"^-?[0-9]+$"
-NUMBER_TEXT = r"^-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?$"
+# Possessive repeats keep the matcher from recursing on long quoted cells.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*)'
+INTEGER_TEXT = r"\A-?[0-9]+\z"
+NUMBER_TEXT = r"\A-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z"
 
 
 def strip_line_end(line: Column) -> Column:

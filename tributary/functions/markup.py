@@ -34,8 +34,11 @@ def decode_entities(texts: pd.Series) -> pd.Series:
 
 def _drop_elements(doc: Column) -> Column:
     doc = F.regexp_replace(doc, r"(?s)<!--.*?(?:-->|\z)", " ")
+    doc = F.regexp_replace(doc, rf"(?i)<(?:{'|'.join(DROPPED_ELEMENTS)})\b[^>]*/>", " ")
     for tag in DROPPED_ELEMENTS:
-        doc = F.regexp_replace(doc, rf"(?is)<{tag}\b[^>]*>.*?(?:</{tag}\s*>|\z)", " ")
+        # Only the raw text of scripts and styles runs to the page's end when unclosed.
+        end = r"|\z" if tag in ("script", "style") else ""
+        doc = F.regexp_replace(doc, rf"(?is)<{tag}\b[^>]*>.*?(?:</{tag}\s*>{end})", " ")
     return doc
 
 

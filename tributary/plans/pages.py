@@ -31,7 +31,7 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
         "_kind", F.schema_of_variant(F.col("_url"))
     )
     text = F.when(F.col("_kind") == "STRING", F.variant_get(F.col("_url"), "$", "string")).when(
-        F.col("_url").isNotNull() & (F.col("_kind") != "VOID"), F.to_json(F.col("_url"))
+        F.col("_url").isNotNull() & (F.col("_kind") != "VOID"), F.coalesce(F.get_json_object(F.col(body), "$.url"), F.to_json(F.col("_url")))
     )
     usable = F.col("_text").isNotNull() & (F.col("_text") != "")
     return (

@@ -12,10 +12,9 @@ can replace ``read_topic_stream``; the jobs downstream only see a DataFrame.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, MapType, StringType, StructField, StructType
@@ -66,9 +65,10 @@ def read_table_stream(
     files is streamed directly.
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
+    table = spark.read.parquet(path)
+    schema = table.schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch)
-    if "://" not in path and os.path.isfile(path):
+    if any(file.endswith(f"/{name}.parquet") for file in table.inputFiles()):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return reader.parquet(path)
 
@@ -101,3 +101,13 @@ def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
     """All batches appended under ``root``, without the batch column."""
     return spark.read.option("basePath", root).parquet(root).drop("batch")
+
+
+def on_days_of(batch: DataFrame, day: str = "day") -> Column:
+    """Condition that a stored row's ``day`` is one of the batch's.
+
+    The days are literals, few in a micro-batch, so only their partitions are read.
+    """
+    days = [row[0] for row in batch.select(day).distinct().collect()]
+    same = F.col(day).isin([d for d in days if d is not None])
+    return same | F.col(day).isNull() if None in days else same
