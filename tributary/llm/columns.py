@@ -51,3 +51,16 @@ def struct_of(**fields) -> pa.StructArray:
 def fold_of(key: Column, folds: int) -> Column:
     """The row's fold: CRC-32 of the key's text, modulo ``folds``; a null key is in fold 0."""
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds, F.lit(0))
+
+
+def sample_texts(texts: DataFrame, rows: int) -> list[str]:
+    """At most ``rows`` distinct values of ``text``, those with the least hashes, in that order.
+
+    Tasks send hashes to find the bound; texts are sent only once it is known.
+    """
+    hashed = texts.select("text", F.xxhash64("text").alias("hash"))
+    bound = hashed.select("hash").distinct().orderBy("hash").limit(rows).agg(F.max("hash")).first()[0]
+    if bound is None:
+        return []
+    chosen = hashed.where(F.col("hash") <= bound).distinct().collect()
+    return [row["text"] for row in sorted(chosen, key=lambda row: (row["hash"], row["text"]))]

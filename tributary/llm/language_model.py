@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tributary import session
 from tributary.llm import textarrays as ta
-from tributary.llm.columns import fold_of, on_text, ready, struct_of, table
+from tributary.llm.columns import fold_of, on_text, ready, sample_texts, struct_of, table
 
 STATES = 8
 EMITTED_WORDS = 1 << 15
@@ -227,8 +227,8 @@ def fit_language_model(texts: DataFrame, passes: int = PASSES) -> tuple[HiddenMa
     weight = np.bincount(vocabulary.emitted, vocabulary.count + 1.0)
     weight[-1] += max(vocabulary.tokens - vocabulary.count.sum(), 0)
     weight /= weight.sum()
-    sample = texts.where(F.char_length("text").between(1, 20_000)).orderBy(F.xxhash64("text"), "text").limit(SAMPLE_TEXTS)
-    model = _seeded([r[0] for r in sample.collect()], vocabulary, weight)
+    sample = texts.where(F.char_length("text").between(1, 20_000))
+    model = _seeded(sample_texts(sample, SAMPLE_TEXTS), vocabulary, weight)
     for _ in range(passes if vocabulary.tokens else 0):
         rows = texts.mapInArrow(_sum_up(model, vocabulary), f"row long, {_SUMS}").groupBy("row").agg(*(F.sum(f"s{k}") for k in range(STATES)))
         found = rows.toPandas().to_numpy(float)

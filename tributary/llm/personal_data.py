@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.columns import on_text, ready, struct_of, table
+from tributary.llm.columns import on_text, ready, sample_texts, struct_of, table
 
 KINDS = ("email", "ip", "card", "phone")
 TRAINING_TEXTS = 4000
@@ -284,7 +284,7 @@ def learn_field(docs: DataFrame, rows: int = TRAINING_TEXTS) -> SkipChainField:
     """Fit the field on at most ``rows`` texts of up to 20,000 characters that hold a digit or an @ sign, picked by hash."""
     ready(docs.sparkSession)
     usable = docs.select("text").where(F.col("text").rlike("[0-9@]") & (F.char_length("text") <= 20_000))
-    return fit_field([r[0] for r in usable.orderBy(F.xxhash64("text"), "text").limit(rows).collect()])
+    return fit_field(sample_texts(usable, rows))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
