@@ -85,7 +85,7 @@ def test_vector_links_equal_brute_force(spark, block_rows):
     close = (unit @ unit.T >= 0.98) & (np.array(labels)[:, None] == labels)
     want = _components(list(range(len(vectors))), np.argwhere(close).tolist())
     docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
-    found = vector_links.vector_links(docs, pivots=5, block_rows=block_rows).toPandas().set_index("vec_id").sort_index()
+    found = vector_links.vector_links(docs, pivots=5, cell_rows=1, block_rows=block_rows).toPandas().set_index("vec_id").sort_index()
     assert found["n_links"].tolist() == (close.sum(1) - 1).tolist() + [0] * (len(odd) + 1)
     assert found["component_id"].tolist() == want + [*range(len(vectors), len(rows) - 1), 999]
     assert vector_links.vector_links(docs.where("false")).count() == 0

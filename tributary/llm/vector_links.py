@@ -2,12 +2,12 @@
 
 On the unit sphere a cosine of at least ``c`` is a distance of at most
 ``r = sqrt(2 - 2c)``. Vectors that are equal after scaling are joined to one point
-first. Sampled pivots then cut each label's points into cells: a point's home is its
-nearest pivot. If two points are within ``r``, the triangle inequality bounds the
-second's distance to the first's pivot by its distance to its own pivot plus ``2r``,
-so a point is copied into exactly the cells where that holds, and every cell can be
-joined alone. Large cells are cut into blocks, and each pair of blocks is a group of
-its own, so no task holds more than two blocks.
+first. Sampled pivots, one for some thousand points, then cut each label's points into
+cells: a point's home is its nearest pivot. A link between two cells crosses the plane
+halfway between their pivots, so by the triangle inequality both its ends lie within
+``r`` of that plane. The end in the later cell is copied to the earlier one, and every
+cell can be joined alone. Large cells are cut into blocks, and each pair of blocks is a
+group of its own, so no task holds more than two blocks.
 
 Defined cases: vectors that are null, empty or zero, or hold a null or non-finite
 number, and vectors without a label link with nothing; so do vectors of different
@@ -20,6 +20,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,23 +30,29 @@ from tributary.operators.graph import connected_components
 
 COSINE = 0.98
 PIVOTS = 1024
+CELL_ROWS = 4096
 BLOCK_ROWS = 2048
 POINT = "struct<point:long,unit:binary,size:int>"
 
 
 def _unit(vectors: pa.Array) -> pa.Array:
     """Vectors scaled to length 1 in double precision, as bytes, with a hash; null where a vector can't link."""
-    points, units, sizes = [], [], []
-    for vector in vectors.to_pylist():
-        x = np.array([np.nan if v is None else v for v in vector or []], float)
+    rows = len(vectors)
+    points, units, sizes = [None] * rows, [None] * rows, [None] * rows
+    length = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(zero_copy_only=False)
+    begin = np.cumsum(length) - length
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(float)
+    for size in np.unique(length[length > 0]).tolist():
+        at = np.flatnonzero(length == size)
+        x = values[begin[at][:, None] + np.arange(size)]
         # The largest component is scaled out first, so very large or small vectors keep their direction.
-        top = np.abs(x).max() if len(x) and np.isfinite(x).all() else 0.0
-        if top == 0:
-            points.append(None), units.append(None), sizes.append(None)
-            continue
-        x = x / top
-        x = (x / np.sqrt(x @ x) + 0.0).tobytes()
-        points.append(hash_bytes(x)), units.append(x), sizes.append(len(vector))
+        top = np.abs(x).max(1)
+        usable = np.isfinite(top) & (top > 0)
+        x = x[usable] / top[usable, None]
+        x = x / np.sqrt((x * x).sum(1, keepdims=True)) + 0.0
+        for row, unit in zip(at[usable].tolist(), x, strict=True):
+            units[row] = unit.tobytes()
+            points[row], sizes[row] = hash_bytes(units[row]), size
     fields = [pa.array(points, pa.int64()), pa.array(units, pa.binary()), pa.array(sizes, pa.int32())]
     return pa.StructArray.from_arrays(fields, ["point", "unit", "size"])
 
@@ -69,9 +76,10 @@ def _spread(pivots: np.ndarray, least: float) -> np.ndarray:
     return pivots[kept]
 
 
-def _cells(points: DataFrame, radius: float, pivots: int) -> DataFrame:
+def _cells(points: DataFrame, radius: float, pivots: int, cell_rows: int) -> DataFrame:
     """Points with every cell they belong to; ``home`` marks the cell of the nearest pivot."""
-    chosen = points.select("label", "size", "unit", "point").orderBy(F.xxhash64("point"), "label").limit(pivots).toPandas()
+    drawn = points.where(F.pmod(F.xxhash64("point"), F.lit(cell_rows)) == 0)
+    chosen = drawn.select("label", "size", "unit", "point").orderBy(F.xxhash64("point"), "label").limit(pivots).toPandas()
     by_kind = {kind: _spread(_matrix(group["unit"]), 3 * radius) for kind, group in chosen.groupby(["label", "size"])}
 
     def deal(label: pa.Array, size: pa.Array, unit: pa.Array) -> pa.Array:
@@ -83,11 +91,12 @@ def _cells(points: DataFrame, radius: float, pivots: int) -> DataFrame:
                 for row in group.index:
                     out[row] = [0]
                 continue
-            distance = np.sqrt(np.maximum(2 - 2 * _matrix(group["unit"]) @ own.T, 0))
-            home = distance.argmin(1)
-            near = distance <= distance.min(1, keepdims=True) + 2 * radius + 1e-6
+            cosine = _matrix(group["unit"]) @ own.T
+            home = cosine.argmax(1)
+            between = np.sqrt(np.maximum(2 - 2 * own @ own.T, 0))[home]
+            near = cosine.max(1, keepdims=True) - cosine <= radius * between + 1e-9
             for row, first, others in zip(group.index, home.tolist(), near, strict=True):
-                out[row] = [first, *(k for k in np.flatnonzero(others).tolist() if k != first)]
+                out[row] = [first, *np.flatnonzero(others[:first]).tolist()]
         return pa.array(out, pa.list_(pa.int32()))
 
     cells = on_text(deal, "array<int>", F.col("label"), F.col("size"), F.col("unit"))
@@ -95,22 +104,32 @@ def _cells(points: DataFrame, radius: float, pivots: int) -> DataFrame:
 
 
 def _blocks(cells: DataFrame, block_rows: int) -> DataFrame:
-    """Copies of the points for every pair (block of home points, block of all points) of their cell."""
+    """Copies of the points for every pair (block of home points, block of all points) of their cell.
+
+    A home point serves both sides of the pair of its block with itself.
+    """
     key = ["label", "size", "cell"]
     sizes = cells.groupBy(*key).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    own = cells.join(sizes, key).withColumn("block", F.pmod(F.xxhash64("point"), F.col("blocks")).cast("int"))
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    as_home = own.where("home").withColumn("side", F.lit(0)).withColumn("other", F.explode(every))
-    as_member = own.withColumn("side", F.lit(1)).withColumn("other", F.col("block")).withColumn("block", F.explode(every))
-    return as_home.unionByName(as_member).select(*key, "block", "other", "side", "point", "unit", "copies")
+    own = cells.join(sizes, key).withColumn("own", F.pmod(F.xxhash64("point"), F.col("blocks")).cast("int"))
+    each = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    as_home = each.where("home").select(*key, F.col("own").alias("block"), "other", F.lit(True).alias("asks"), "home", "point", "unit", "copies")
+    as_member = each.where("not home or own != other").select(
+        *key, F.col("other").alias("block"), F.col("own").alias("other"), F.lit(False).alias("asks"), "home", "point", "unit", "copies"
+    )
+    return as_home.unionByName(as_member)
 
 
 def _join_block(cosine: float):
-    """Within one pair of blocks: how many vectors each home point links with, and a root it is connected to."""
+    """Within one pair of blocks: how many vectors each point links with, and a root it is connected to.
+
+    Links between home points are counted in both orders of their blocks, those with
+    points from other cells here only, for both ends.
+    """
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("point")
-        home, member = rows[rows["side"] == 0], rows[rows["side"] == 1]
+        home = rows[rows["asks"]]
+        member = rows if rows["block"].iloc[0] == rows["other"].iloc[0] else rows[~rows["asks"]]
         if home.empty or member.empty:
             return pd.DataFrame({"point": [], "links": [], "root": []}).astype("int64")
         close = _matrix(home["unit"]) @ _matrix(member["unit"]).T >= cosine
@@ -124,9 +143,10 @@ def _join_block(cosine: float):
                 break
             of_member = new
         linked = of_home < nobody
-        moved = of_member != np.arange(nobody)
+        guest = ~member["home"].to_numpy()
+        moved = (of_member != np.arange(nobody)) | guest & close.any(0)
         point = np.concatenate([home["point"].to_numpy()[linked], ids[moved]])
-        links = np.concatenate([(close @ member["copies"].to_numpy())[linked], np.zeros(moved.sum(), np.int64)])
+        links = np.concatenate([(close @ member["copies"].to_numpy())[linked], np.where(guest, home["copies"].to_numpy() @ close, 0)[moved]])
         return pd.DataFrame({"point": point, "links": links, "root": ids[np.concatenate([of_home[linked], of_member[moved]])]})
 
     return join
@@ -134,7 +154,7 @@ def _join_block(cosine: float):
 
 def vector_links(
     vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label",
-    cosine: float = COSINE, pivots: int = PIVOTS, block_rows: int = BLOCK_ROWS,
+    cosine: float = COSINE, pivots: int = PIVOTS, cell_rows: int = CELL_ROWS, block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """One row per vector: ``key``, how many others it links with, and the least key reachable by links."""
     spark = ready(vectors.sparkSession)
@@ -146,7 +166,7 @@ def vector_links(
     points = rows.where("point is not null").groupBy("label", "size", "point").agg(
         F.any_value("unit").alias("unit"), F.count("*").alias("copies")
     ).checkpoint()
-    blocks = _blocks(_cells(points, float(np.sqrt(2 - 2 * cosine)), pivots), block_rows)
+    blocks = _blocks(_cells(points, float(np.sqrt(2 - 2 * cosine)), pivots, cell_rows), block_rows)
     joined = blocks.groupBy("label", "size", "cell", "block", "other").applyInPandas(
         _join_block(cosine), "point long, links long, root long"
     ).checkpoint()
