@@ -1,10 +1,11 @@
 """Documents whose word n-grams overlap by a Jaccard similarity of at least a threshold, exactly.
 
 1. Each text becomes its set of shingle hashes. Texts with equal sets are one node.
-2. The hash range is cut into parts, more of them than two sets that reach the threshold
-   can differ in elements, so such sets agree in a whole part. Nodes that share a part
-   form families; no link leaves a family, and nodes without one have no partner.
-   A passage that many texts share fills no part alone, so it makes no family.
+   A partner lacks few of a node's shingles, so a node with more shingles that no other
+   node holds has none. Counting within a fixed range of hashes settles that for most.
+2. The rest are put in families by their rarest shingles: of two sets that reach the
+   threshold, each holds a common one among so many of its rarest. No link leaves a
+   family, and a passage that many texts share is rarely among the rarest.
 3. Families are packed into blocks of bounded size, large ones into all pairs of blocks.
    A block sorts similar documents into small groups and keeps each group's union of
    tokens in a token-group matrix. A document's overlap with a union bounds its overlap
@@ -19,7 +20,6 @@ one without words, has none and links with nothing; repeated rows link with each
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -36,7 +36,6 @@ SHINGLE_WORDS = 3
 PERCENT = 90
 BLOCK_ROWS = 1000
 GROUP_ROWS = 16
-CLASS_RATIO = 1.4
 FILTER_BITS = 23
 LAST = (1 << 63) - 1
 
@@ -60,49 +59,25 @@ def _digest(shingles: np.ndarray) -> int:
     return int(ta.mix(ta.mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-@lru_cache(maxsize=4096)
-def _levels(size: int, percent: int) -> list[tuple[int, int]]:
-    """(size class, number of parts) under which a set of ``size`` meets all partners.
+def _signatures(percent: int, n: int):
+    """Size and digest of each text's set, and its shingles in a range of hashes.
 
-    A pair meets in the class of its larger set. With J >= t two sets differ in at most
-    (1-t)/(1+t) of their summed sizes; two parts more than that leave two that agree.
+    The range is twice the share that a partner may lack, so a node whose shingles are
+    mostly its own shows more of them there than that.
     """
-    first = int(np.log(size) / np.log(CLASS_RATIO) + 1e-9)
-    last = int(np.log(size * 100 // percent) / np.log(CLASS_RATIO) + 1e-9)
-    largest = {level: int(CLASS_RATIO ** (level + 1)) + 1 for level in range(first, last + 1)}
-    return [(level, 2 * most * (100 - percent) // (100 + percent) + 2) for level, most in largest.items()]
-
-
-def _parts(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """A hash of every part of a set. Parts that are empty count only where two or more are:
-    then, and only then, they can be all that a pair agrees in."""
-    out = []
-    spread = ta.mix(shingles)
-    for level, parts in _levels(len(shingles), percent):
-        part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        start = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        salt = np.uint64(level << 32)
-        out.append(ta.mix(np.add.reduceat(spread, start) ^ ta.mix(part[start] + salt)))
-        if parts - len(start) >= 2:
-            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[start])
-            out.append(ta.mix(ta.mix(empty + salt)))
-    return np.concatenate(out)
-
+    top = np.uint64(min(100, max(10, 2 * (100 - percent))) * ((1 << 64) - 1) // 100)
 
-def _signatures(percent: int, n: int):
     def sign(text: pa.Array) -> pa.Array:
-        sizes, digests, parts, seen = [], [], [], set()
+        sizes, digests, samples, seen = [], [], [], set()
         for shingles in shingle_sets(text, n):
             sizes.append(len(shingles))
             digests.append(_digest(shingles) if len(shingles) else None)
             fresh = len(shingles) and digests[-1] not in seen
             seen.add(digests[-1])
-            parts.append(_parts(shingles, percent).view(np.int64) if fresh else None)
-        offsets = np.cumsum([0, *(0 if x is None else len(x) for x in parts)]).astype(np.int32)
-        flat = [x for x in parts if x is not None]
-        values = pa.array(np.concatenate(flat) if flat else np.zeros(0, np.int64))
-        lists = pa.ListArray.from_arrays(pa.array(offsets), values)
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), lists], ["size", "node", "parts"])
+            samples.append(shingles[: np.searchsorted(shingles, top, "right") if fresh else 0].view(np.int64))
+        offsets = np.cumsum([0, *map(len, samples)]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *samples])))
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), lists], ["size", "node", "sample"])
 
     return sign
 
@@ -116,11 +91,34 @@ def set_digest(text: Column, n: int = SHINGLE_WORDS) -> Column:
     return on_text(digest, "long", text)
 
 
-def _families(signed: DataFrame) -> DataFrame:
-    """``(node, component)`` of nodes that share a part with another node."""
-    parts = signed.select("node", F.explode("parts").alias("part"))
-    led = parts.withColumn("leader", F.min("node").over(Window.partitionBy("part")))
-    return connected_components(led.where("leader != node").select(F.col("leader").alias("src"), F.col("node").alias("dst")))
+def _candidates(signed: DataFrame, percent: int) -> DataFrame:
+    """Nodes that don't hold too many shingles of their own to have a partner."""
+    tokens = signed.select("node", F.explode("sample").alias("shingle"))
+    own = tokens.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+    alone = own.groupBy("node").agg(F.count("*").alias("alone"))
+    nodes = signed.where("node is not null").select("node", "size").distinct().join(alone, "node", "left")
+    return nodes.where(100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("size")).select("node")
+
+
+def _unpacked(shingles: pa.Array) -> pa.Array:
+    rows = shingles.to_pylist()
+    offsets = np.cumsum([0, *(len(x) // 8 for x in rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int64)))
+
+
+def _families(sets: DataFrame, percent: int) -> DataFrame:
+    """``(node, component)`` of nodes that share one of their rarest shingles with another node.
+
+    A partner lacks at most ``(100 - percent)`` percent of a set, so in any order that all
+    sets follow, the first common shingle comes no later than one place after so many.
+    """
+    tokens = sets.select("node", (F.octet_length("shingles") / 8).cast("long").alias("size"), F.explode(on_text(_unpacked, "array<long>", F.col("shingles"))).alias("shingle"))
+    holders = tokens.groupBy("shingle").agg(F.count("*").alias("holders"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("holders", "shingle"))
+    ranked = tokens.join(holders, "shingle").withColumn("place", place)
+    rarest = ranked.where(f"place <= {100 - percent} * size div 100 + 1 and holders > 1").select("node", "shingle").checkpoint()
+    leaders = rarest.groupBy("shingle").agg(F.min("node").alias("leader"))
+    return connected_components(rarest.join(leaders, "shingle").where("leader != node").select(F.col("leader").alias("src"), F.col("node").alias("dst")))
 
 
 def _sets_of(texts: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
@@ -229,10 +227,10 @@ def shingle_links(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERCEN
     """
     spark = ready(docs.sparkSession)
     session.shared_dir(spark)
-    signed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), on_text(_signatures(percent, n), "struct<size:long,node:long,parts:array<long>>", F.col("text")).alias("s"))
+    signed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), on_text(_signatures(percent, n), "struct<size:long,node:long,sample:array<long>>", F.col("text")).alias("s"))
     signed = signed.select("doc_id", "text_hash", "s.*").checkpoint()
-    families = _families(signed)
-    compared = _blocks(families, block_rows).join(_sets_of(docs, families, n), "node")
+    sets = _sets_of(docs, _candidates(signed, percent).checkpoint(), n).checkpoint()
+    compared = _blocks(_families(sets, percent), block_rows).join(sets, "node")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         root = compare_sets([np.frombuffer(x, np.uint64) for x in rows["shingles"]], percent)
@@ -240,7 +238,7 @@ def shingle_links(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERCEN
         return pd.DataFrame({"src": node, "dst": node[root]})[root != np.arange(len(node))]
 
     edges = compared.groupBy("key", "one", "two").applyInPandas(compare, "src long, dst long")
-    return signed.drop("parts"), connected_components(edges)
+    return signed.drop("sample"), connected_components(edges)
 
 
 def drop_similar(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
