@@ -113,10 +113,12 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
     sets follow, the first common shingle comes no later than one place after so many.
     """
     tokens = sets.select("node", (F.octet_length("shingles") / 8).cast("long").alias("size"), F.explode(on_text(_unpacked, "array<long>", F.col("shingles"))).alias("shingle"))
-    holders = tokens.groupBy("shingle").agg(F.count("*").alias("holders"))
-    place = F.row_number().over(Window.partitionBy("node").orderBy("holders", "shingle"))
-    ranked = tokens.join(holders, "shingle").withColumn("place", place)
-    rarest = ranked.where(f"place <= {100 - percent} * size div 100 + 1 and holders > 1").select("node", "shingle").checkpoint()
+    held = tokens.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    # A node's own shingles are its rarest, so they need no row to take their places.
+    by_node = Window.partitionBy("node")
+    place = F.col("size") - F.count("*").over(by_node) + F.row_number().over(by_node.orderBy("holders", "shingle"))
+    ranked = tokens.join(held, "shingle").withColumn("place", place)
+    rarest = ranked.where(f"place <= {100 - percent} * size div 100 + 1").select("node", "shingle").checkpoint()
     leaders = rarest.groupBy("shingle").agg(F.min("node").alias("leader"))
     return connected_components(rarest.join(leaders, "shingle").where("leader != node").select(F.col("leader").alias("src"), F.col("node").alias("dst")))
 
