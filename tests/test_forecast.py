@@ -2,10 +2,14 @@ import datetime as dt
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from tests.oracle import assert_same, duck
 from tributary.operators import arima, series
+from tributary.operators.model_store import ModelStore
 from tributary.plans import bikes
+from tributary.session import run_dir
 
 
 def test_order_search_recovers_seeded_ar1():
@@ -95,3 +99,83 @@ def test_forecast_jobs_on_tables(spark, sf001):
     for r in bt:
         assert r.n_train == ranges[r.start_station_id][1] - 30
         assert math.isfinite(r.mae_model) and math.isfinite(r.mae_naive)
+
+
+def test_saving_a_model_replaces_it_but_keeps_earlier_results(spark):
+    store = ModelStore(spark, run_dir(spark, "store"))
+    assert store.versions("demand").count() == 0 and store.find("demand", "a") is None
+    with pytest.raises(LookupError):
+        store.load("demand")
+    table = lambda n: spark.range(n).withColumnRenamed("id", "key")
+    assert store.save("demand", table(3), "a") == 1
+    earlier = store.load("demand")
+    assert store.save("demand", table(5), "b") == 2
+    assert store.load("demand").count() == 5 and earlier.count() == 3
+    assert store.load("demand", 1).count() == 3 and store.find("demand", "a").count() == 3
+    # Files of a save that never finished are not a version.
+    table(9).write.parquet(f"{store._root}/demand/3-unfinished")
+    assert store.load("demand").count() == 5
+
+
+def _model(ar=(), ma=(), d=0, variance=1.0):
+    return dict(p=len(ar), q=len(ma), d=d, const=0.0, ar=list(ar), ma=list(ma), z_tail=[0.0] * 3, e_tail=[0.0] * 2, last_r=0.0, variance=variance)
+
+
+@pytest.mark.parametrize(("ar", "ma", "d"), [((0.6,), (), 0), ((), (0.5, -0.3), 0), ((0.5, 0.2), (0.4,), 0), ((0.4,), (0.3,), 1), ((), (), 1)])
+def test_standard_errors_equal_the_spread_of_simulated_paths(ar, ma, d):
+    rng = np.random.default_rng(11)
+    horizon, paths = 12, 40_000
+    shocks = np.concatenate([np.zeros((3, paths)), 2 * rng.normal(size=(horizon, paths))])
+    z = np.zeros_like(shocks)
+    for t in range(3, len(z)):
+        z[t] = shocks[t] + sum(a * z[t - 1 - i] for i, a in enumerate(ar)) + sum(b * shocks[t - 1 - j] for j, b in enumerate(ma))
+    values = z[3:].cumsum(0) if d else z[3:]
+    errors = arima.standard_errors(_model(ar, ma, d, variance=4.0), horizon)
+    assert np.allclose(errors, values.std(1), rtol=0.03)
+    assert (np.diff(errors) >= 0).all()
+
+
+def test_evaluating_and_forecasting_never_fit_again(spark, sf0001, monkeypatch):
+    fitted = bikes.station_forecast_fit(spark, sf0001)
+    stations = {r[0] for r in fitted.select("start_station_id").collect()}
+    monkeypatch.setattr(arima, "fit_models", lambda *_: pytest.fail("fitted again"))
+    assert bikes.station_forecast_evaluate(spark, sf0001).count() == len(stations)
+    assert bikes.forecast_range_summary(spark, sf0001).first().n_rows == 30 * len(stations)
+    assert bikes.station_forecast_monitor(spark, sf0001).count() == 30 * len(stations)
+
+
+def test_other_trips_need_other_models(spark):
+    day = dt.datetime(2016, 3, 1, 12, tzinfo=dt.timezone.utc)
+    folder = run_dir(spark, "trips")
+    write = lambda days: spark.createDataFrame([(7, day + dt.timedelta(days=i)) for i in range(days)], "start_station_id long, starttime timestamp").write.mode(
+        "append"
+    ).parquet(f"{folder}/bike_trips.parquet")
+    write(30)
+    assert bikes.station_forecast_evaluate(spark, folder).first().n_obs == 30
+    write(45)
+    assert bikes.station_forecast_evaluate(spark, folder).first().n_obs == 45
+
+
+def test_intervals_surround_the_forecasts(spark, sf0001):
+    rows = bikes.station_forecast_interval(spark, sf0001).orderBy("start_station_id", "forecast_timestamp").collect()
+    points = {(r.start_station_id, r.forecast_timestamp): r.forecast_value for r in bikes.station_forecast_30d(spark, sf0001).collect()}
+    assert len(rows) == len(points)
+    for r, following in zip(rows, [*rows[1:], None], strict=True):
+        assert points[r.start_station_id, r.forecast_timestamp] == r.forecast_value and math.isfinite(r.forecast_value)
+        assert math.isclose(r.upper - r.forecast_value, 1.959964 * r.standard_error, abs_tol=1e-9)
+        assert math.isclose(r.forecast_value - r.lower, 1.959964 * r.standard_error, abs_tol=1e-9)
+        assert r.standard_error >= 0
+        if following and following.start_station_id == r.start_station_id:
+            assert following.standard_error >= r.standard_error
+    wide, narrow = (bikes.station_forecast_interval(spark, sf0001, confidence=c).agg(F.avg(F.col("upper") - F.col("lower"))).first()[0] for c in (0.99, 0.5))
+    assert wide > narrow
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_monitor_counts_the_trips_that_followed(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    found = bikes.station_forecast_monitor(spark, folder)
+    assert_same(found.select("start_station_id", "trip_date", "actual_trips"), duck(folder), bikes.STATION_TRIPS_AFTER_SERIES_SQL)
+    for r in found.collect():
+        outside = None if r.actual_trips is None else not r.lower <= r.actual_trips <= r.upper
+        assert r.is_outside == outside and r.lower <= r.forecast_value <= r.upper

@@ -225,38 +225,62 @@ def forecast_one(model: dict, horizon: int) -> np.ndarray:
     return model["last_r"] + np.cumsum(z_hat) if d == 1 else z_hat
 
 
-def _forecast_batches(horizon: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for m in batch.to_dict("records"):
-                try:
-                    r = forecast_one(m, horizon)
-                except (ValueError, IndexError, FloatingPointError):
-                    r = np.full(horizon, m["const"])
-                if not np.all(np.isfinite(r)):
-                    r = np.full(horizon, m["const"] if np.isfinite(m["const"]) else 0.0)
-                last = pd.Timestamp(m["last_date"])
-                for h in range(1, horizon + 1):
-                    day = last + pd.Timedelta(days=h)
-                    rows.append((m["key"], h, day.date(), float(r[h - 1]) + float(m["weekday_means"][day.dayofweek])))
-            yield pd.DataFrame(rows, columns=["key", "h", "date", "base"])
-
-    return run
-
-
-def forecast(models: DataFrame, holidays: DataFrame, effects: DataFrame, horizon: int = 30) -> DataFrame:
-    """``(key, h, date, forecast_value)`` for h = 1..horizon after each key's last date.
+def standard_errors(model: dict, horizon: int) -> np.ndarray:
+    """Standard errors of the forecasts for steps 1 to ``horizon``.
+
+    A forecast's error is the sum of the shocks since the last observation, weighted by the
+    model's moving-average form; differencing adds the weights up.
+    """
+    ar, ma = np.asarray(model["ar"], float), np.asarray(model["ma"], float)
+    weights = np.zeros(horizon)
+    weights[0] = 1.0
+    for j in range(1, horizon):
+        recent = weights[max(0, j - len(ar)) : j][::-1]
+        weights[j] = ar[: len(recent)] @ recent + (ma[j - 1] if j <= len(ma) else 0.0)
+    if model["d"]:
+        weights = np.cumsum(weights)
+    return np.sqrt(model["variance"] * np.cumsum(weights**2))
+
+
+def _forecast_path(model: dict, horizon: int) -> tuple[np.ndarray, np.ndarray]:
+    """Residual forecasts and their standard errors; a path that leaves the finite numbers falls back to the mean."""
+    with np.errstate(all="ignore"):
+        values, errors = forecast_one(model, horizon), standard_errors(model, horizon)
+    if np.isfinite(values).all() and np.isfinite(errors).all():
+        return values, errors
+    mean, spread = (x if np.isfinite(x) else 0.0 for x in (model["const"], model["variance"]))
+    return np.full(horizon, mean), np.full(horizon, np.sqrt(max(spread, 0.0)))
+
+
+def with_holiday_effects(models: DataFrame, effects: DataFrame) -> DataFrame:
+    """Models that carry their keys' mean effect of each holiday, and so all that a forecast needs."""
+    mean = effects.groupBy("key", "holiday").agg(F.avg("effect").alias("effect"))
+    maps = mean.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("holiday", "effect"))).alias("holiday_effects"))
+    return models.join(maps, "key", "left")
+
+
+def forecast(models: DataFrame, holidays: DataFrame, effects: DataFrame | None = None, horizon: int = 30) -> DataFrame:
+    """``(key, h, date, forecast_value, standard_error)`` for h = 1..horizon after each key's last date.
 
     Future holiday dates get the key's estimated effect for that holiday (0 when it was
-    never seen). Model rows are independent, so this is a map over partitions.
+    never seen), from ``effects`` or from the models themselves. Model rows are
+    independent, so nothing is shuffled.
     """
-    base = models.mapInPandas(_forecast_batches(horizon), "key long, h int, date date, base double")
+    if effects is not None:
+        models = with_holiday_effects(models, effects)
+
+    def path(batch: pd.DataFrame) -> pd.DataFrame:
+        rows = [_forecast_path(model, horizon) for model in batch.to_dict("records")]
+        return pd.DataFrame({"value": [r[0].tolist() for r in rows], "error": [r[1].tolist() for r in rows]})
+
+    needed = F.struct("p", "q", "d", "const", "ar", "ma", "z_tail", "e_tail", "last_r", "variance")
+    paths = models.withColumn("path", F.pandas_udf(path, "value array<double>, error array<double>")(needed))
+    steps = paths.select("key", "last_date", "weekday_means", "holiday_effects", F.posexplode(F.arrays_zip("path.value", "path.error")).alias("at", "step"))
+    dated = steps.withColumn("h", F.col("at") + 1).withColumn("date", F.date_add("last_date", F.col("h")))
     hol = F.broadcast(holidays.select("holiday", F.col("holiday_date").alias("date")))
-    with_hol = base.join(hol, "date", "left")
-    eff = effects.groupBy("key", "holiday").agg(F.avg("effect").alias("_eff"))
-    out = with_hol.join(eff, ["key", "holiday"], "left")
-    return out.select("key", "h", "date", (F.col("base") + F.coalesce(F.col("_eff"), F.lit(0.0))).alias("forecast_value"))
+    effect = F.coalesce(F.try_element_at("holiday_effects", F.col("holiday")), F.lit(0.0))
+    value = F.col("step.value") + F.element_at("weekday_means", iso_weekday(F.col("date"))) + effect
+    return dated.join(hol, "date", "left").select("key", "h", "date", value.alias("forecast_value"), F.col("step.error").alias("standard_error"))
 
 
 def holiday_effect_table(prepared: DataFrame, holidays: DataFrame) -> DataFrame:

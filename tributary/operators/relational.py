@@ -35,15 +35,6 @@ def table_shape(df: DataFrame) -> DataFrame:
     )
 
 
-def column_extent(df: DataFrame, col: str, prefix: str = "") -> DataFrame:
-    """Global least and greatest value of a column and the row count."""
-    return df.agg(
-        F.min(col).alias(f"min_{prefix or col}"),
-        F.max(col).alias(f"max_{prefix or col}"),
-        F.count(F.lit(1)).alias("records"),
-    )
-
-
 def with_total_count(df: DataFrame, name: str = "ttl_records") -> DataFrame:
     """Adds the table's row count to every row.
 

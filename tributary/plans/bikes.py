@@ -6,13 +6,17 @@ ends on a date, so of its last day only trips at exactly midnight count).
 
 from __future__ import annotations
 
+import datetime as dt
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators import arima, relational, series
-from tributary.session import prepare, run_dir, ship_package, shared_dir
+from tributary.operators.model_store import ModelStore
+from tributary.session import prepare, run_dir, ship_package
 from tributary.sinks.tables import drop_table, table_replace
-from tributary.sources.files import read_table, table_path
+from tributary.sources.files import files_signature, read_table, table_path
 
 TRAIN_FROM = "2016-01-01 00:00:00"
 TRAIN_TO = "2017-01-01 00:00:00"
@@ -103,52 +107,99 @@ MODEL_NAME = "station_demand_model"
 HORIZON = 30
 
 
-def _fit(spark: SparkSession, s: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Model table and holiday-effect table for a gap-filled series."""
+def _fit(spark: SparkSession, s: DataFrame) -> DataFrame:
+    """One model per key of a gap-filled series, with the holiday effects its forecasts need."""
     ship_package(spark)
     holidays = _holidays(spark)
     prepared = arima.prepare_residuals(s, holidays, KEY, DATE, VALUE)
-    return arima.fit_models(prepared), arima.holiday_effect_table(prepared, holidays)
+    return arima.with_holiday_effects(arima.fit_models(prepared), arima.holiday_effect_table(prepared, holidays))
+
+
+def _fit_and_store(spark: SparkSession, data_dir: str, trained_on: str) -> DataFrame:
+    store = ModelStore(spark)
+    version = store.save(MODEL_NAME, _fit(spark, station_series_gap_fill(spark, data_dir)), trained_on)
+    return store.load(MODEL_NAME, version)
+
+
+def _stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The models fitted to the present trips; they are fitted and stored first if there are none."""
+    ship_package(prepare(spark))
+    signature = files_signature(spark, table_path(data_dir, "bike_trips"))
+    found = ModelStore(spark).find(MODEL_NAME, signature)
+    return _fit_and_store(spark, data_dir, signature) if found is None else found
 
 
 def station_forecast_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one automatically chosen seasonal ARIMA model per station, with US holidays.
 
-    The model table replaces any earlier one of the same name in the shared folder.
+    The models are stored by name in the shared folder and replace any earlier ones.
     """
-    spark = prepare(spark)
-    models, _ = _fit(spark, station_series_gap_fill(spark, data_dir))
-    path = f"{shared_dir(spark)}/models/{MODEL_NAME}"
-    stored = table_replace(models.withColumnRenamed("key", KEY), path)
-    return stored
+    signature = files_signature(prepare(spark), table_path(data_dir, "bike_trips"))
+    return _fit_and_store(spark, data_dir, signature).withColumnRenamed("key", KEY)
 
 
 def station_forecast_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit diagnostics per station: orders, observations, variance, log likelihood, AIC."""
-    spark = prepare(spark)
-    models, _ = _fit(spark, station_series_gap_fill(spark, data_dir))
-    return models.select(
+    """Diagnostics of the stored model of each station: orders, observations, variance, log likelihood, AIC."""
+    return _stored_models(spark, data_dir).select(
         F.col("key").alias(KEY), "p", "d", "q", "n_obs", "variance", "log_likelihood", "aic"
     )
 
 
+def station_forecast_interval(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON, confidence: float = 0.95, station_ids: list[int] | None = None
+) -> DataFrame:
+    """Daily trip forecasts from the stored models, with standard errors and prediction intervals.
+
+    Forecasts cover the ``horizon`` days after each station's series ends, for all stations
+    or those of ``station_ids``.
+    """
+    models = _stored_models(spark, data_dir)
+    if station_ids is not None:
+        models = models.where(F.col("key").isin(list(station_ids)))
+    found = arima.forecast(models, _holidays(spark), horizon=horizon)
+    margin = round(NormalDist().inv_cdf(0.5 + confidence / 2), 6) * F.col("standard_error")
+    return found.select(
+        F.col("key").alias(KEY),
+        F.col("date").cast("timestamp").alias("forecast_timestamp"),
+        "forecast_value",
+        "standard_error",
+        (F.col("forecast_value") - margin).alias("lower"),
+        (F.col("forecast_value") + margin).alias("upper"),
+    )
+
+
 def station_forecast_30d(
     spark: SparkSession, data_dir: str, horizon: int = HORIZON, station_ids: list[int] | None = None
 ) -> DataFrame:
-    """Daily trip forecasts for the ``horizon`` days after each station's series ends.
+    """Daily trip forecasts for the ``horizon`` days after each station's series ends, in order."""
+    found = station_forecast_interval(spark, data_dir, horizon, station_ids=station_ids)
+    return found.select(KEY, "forecast_timestamp", "forecast_value").orderBy(KEY, "forecast_timestamp")
+
 
-    With ``station_ids`` only those stations' series are fitted and forecast (the
-    filter is applied to the series, before any model work).
+def station_forecast_monitor(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
+    """The stored models' forecasts next to the trips that really followed.
+
+    ``is_outside`` marks days whose trips left the 95% prediction interval; it is null, like
+    ``actual_trips``, for days after the last trip of the table. Only the trips of the
+    forecast days are read in full.
     """
-    spark = prepare(spark)
-    s = station_series_gap_fill(spark, data_dir)
-    if station_ids is not None:
-        s = s.where(F.col(KEY).isin(list(station_ids)))
-    models, effects = _fit(spark, s)
-    fc = arima.forecast(models, _holidays(spark), effects, horizon)
-    return fc.select(
-        F.col("key").alias(KEY), F.col("date").cast("timestamp").alias("forecast_timestamp"), "forecast_value"
-    ).orderBy(KEY, "forecast_timestamp")
+    forecasts = station_forecast_interval(spark, data_dir, horizon).withColumn(DATE, F.to_date("forecast_timestamp"))
+    t = trips(spark, data_dir)
+    first, last = forecasts.agg(F.min(DATE), F.max(DATE)).first()
+    if first is None:
+        first = last = dt.date(1970, 1, 1)
+    until = t.agg(F.to_date(F.max("starttime"))).first()[0]
+    days = (F.col("starttime") >= F.lit(first).cast("timestamp")) & (F.col("starttime") < F.lit(last + dt.timedelta(days=1)).cast("timestamp"))
+    counts = t.where(days).groupBy(KEY, F.to_date("starttime").alias(DATE)).agg(F.count(F.lit(1)).alias("n"))
+    known = F.col(DATE) <= F.lit(until).cast("date")
+    return (
+        forecasts.join(counts, [KEY, DATE], "left")
+        .withColumn("actual_trips", F.when(known, F.coalesce("n", F.lit(0))))
+        .select(
+            KEY, DATE, "forecast_value", "lower", "upper", "actual_trips",
+            ((F.col("actual_trips") < F.col("lower")) | (F.col("actual_trips") > F.col("upper"))).alias("is_outside"),
+        )
+    )
 
 
 def forecast_range_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,8 +221,7 @@ def forecast_backtest_vs_naive(
     split = arima.split_holdout(station_series_gap_fill(spark, data_dir), KEY, DATE, holdout, min_dates)
     train = split.where(~F.col("_holdout")).select(KEY, DATE, VALUE)
     test = split.where(F.col("_holdout")).select(F.col(KEY).alias("key"), F.col(DATE).alias("date"), F.col(VALUE).alias("actual"))
-    models, effects = _fit(spark, train)
-    fc = arima.forecast(models, _holidays(spark), effects, holdout)
+    fc = arima.forecast(_fit(spark, train), _holidays(spark), horizon=holdout)
     last = train.groupBy(KEY).agg(F.max_by(VALUE, DATE).alias("last_value"), F.count(F.lit(1)).alias("n_train"))
     scored = test.join(fc, ["key", "date"]).join(last.withColumnRenamed(KEY, "key"), "key")
     return scored.groupBy("key").agg(
@@ -307,6 +357,18 @@ FROM steps st JOIN last l USING (start_station_id)
 WHERE st.h >= 1
 """
 
+# Trips of the 30 days after each station's series, which the monitoring compares with the forecasts.
+STATION_TRIPS_AFTER_SERIES_SQL = f"""
+WITH ends AS (SELECT start_station_id, max(trip_date) AS last_date FROM ({STATION_SERIES_GAP_FILL_SQL}) GROUP BY 1),
+days AS (SELECT start_station_id, CAST(last_date + h * INTERVAL 1 DAY AS DATE) AS trip_date FROM ends, range(1, 31) AS steps(h)),
+counts AS (
+    SELECT start_station_id, CAST(timezone('UTC', starttime) AS DATE) AS trip_date, count(*) AS n FROM bike_trips GROUP BY ALL
+),
+latest AS (SELECT CAST(timezone('UTC', max(starttime)) AS DATE) AS until FROM bike_trips)
+SELECT start_station_id, trip_date, CASE WHEN trip_date <= until THEN coalesce(n, 0) END AS actual_trips
+FROM days LEFT JOIN counts USING (start_station_id, trip_date), latest
+"""
+
 PARQUET_LOAD_REPLACE_COUNT_SQL = """
 SELECT count(*) AS n_rows, 11::INTEGER AS n_columns,
        ['tripduration', 'starttime', 'stoptime', 'start_station_id', 'start_station_name',

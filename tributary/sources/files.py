@@ -12,17 +12,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def scan_parquet(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read Parquet, optionally only some columns (pruned at the scan)."""
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one named table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def files_signature(spark: SparkSession, path: str) -> str:
+    """A value that changes when files under ``path`` are added, removed or rewritten.
+
+    It comes from the listing alone (names, lengths and times); no file is read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    one = F.xxhash64("path", "length", "modificationTime")
+    number, mixed = files.agg(F.count(F.lit(1)), F.bit_xor(one)).first()
+    return f"{path} {number} {mixed}"
+
+
 def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """CSV with a header line; column types inferred from the values, empty cells null.
 
