@@ -1,13 +1,18 @@
 import datetime as dt
 import json
+import math
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tributary.functions.geo import great_circle_km
+from tributary.operators.trips import trip_records
 from tributary.plans import rides as jobs
 from tributary.streaming import rides
+from tributary.streaming.topics import publish, read_batches, read_topic_stream
 
 LONGS = {"point_idx", "passenger_count"}
 DOUBLES = {"latitude", "longitude", "meter_reading", "meter_increment"}
@@ -169,8 +174,6 @@ def test_literal_payloads(spark):
 
 
 def test_ingest_restart_loses_and_repeats_nothing(spark, sf0001, tmp_path):
-    from tributary.streaming.topics import publish, read_batches, read_topic_stream
-
     msgs = spark.read.parquet(f"{sf0001}/ride_messages.parquet")
     cut = msgs.agg(F.percentile_approx("publish_time", 0.5)).first()[0]
     topic, table, errors, ck = (str(tmp_path / x) for x in ("topic", "points", "errors", "ck"))
@@ -197,6 +200,8 @@ def test_ingest_restart_loses_and_repeats_nothing(spark, sf0001, tmp_path):
         (jobs.taxi_points_for_days, jobs.TAXI_POINTS_FOR_DAYS_SQL),
         (jobs.taxi_ingest_dedup_by_message, jobs.TAXI_INGEST_DEDUP_BY_MESSAGE_SQL),
         (jobs.ride_latest_state_upsert, jobs.RIDE_LATEST_STATE_UPSERT_SQL),
+        (jobs.taxi_area_demand, jobs.TAXI_AREA_DEMAND_SQL),
+        (jobs.taxi_trip_records, jobs.TAXI_TRIP_RECORDS_SQL),
         (jobs.taxi_ride_summary, jobs.TAXI_RIDE_SUMMARY_SQL),
         (jobs.taxi_status_counts_per_day, jobs.TAXI_STATUS_COUNTS_PER_DAY_SQL),
     ],
@@ -209,8 +214,6 @@ def test_matches_checking_sql(spark, sf001, query, sql):
 
 
 def test_publish_delay_profile_within_rank_error(spark, sf001, expected):
-    import math
-
     delays = {}
     for r, k, o in expected:
         if k == "stored" and o["timestamp"] is not None:
@@ -225,3 +228,104 @@ def test_publish_delay_profile_within_rank_error(spark, sf001, expected):
         for q, v in ((0.5, g.p50_delay_s), (0.9, g.p90_delay_s)):
             target = math.ceil(q * len(xs))
             assert any(abs(i + 1 - target) <= 0.01 * len(xs) + 1 for i, x in enumerate(xs) if abs(x - v) < 1e-6)
+
+
+def _messages(spark, points):
+    # Made-up positions; each row is (message id, ride, index, minute, latitude, longitude, status, meter).
+    start = dt.datetime(2024, 6, 17, 10, 58)
+    rows = []
+    for message, ride, idx, minute, latitude, longitude, status, meter in points:
+        at = None if minute is None else (start + dt.timedelta(minutes=minute)).isoformat() + "Z"
+        payload = dict(ride_id=ride, point_idx=idx, latitude=latitude, longitude=longitude, timestamp=at, meter_reading=meter, meter_increment=1.5, ride_status=status)
+        rows.append((message, start, json.dumps(payload).encode()))
+    return spark.createDataFrame(rows, "message_id string, publish_time timestamp, data binary")
+
+
+def test_trips_begin_and_end_at_the_right_points(spark):
+    points = [
+        ("a", "r", 1, 1, 0.0, 1.0, "pickup", 2.0), ("b", "r", 0, 0, 0.0, 0.0, "pickup", 1.0), ("c", "r", 2, 2, 95.0, 1.0, "enroute", 3.0),
+        ("d", "r", 25, 3, 0.0, 2.0, "dropoff", 4.0), ("e", "r", 30, 4, 0.0, 0.0, "dropoff", None), ("f", "r", 31, 5, 0.0, 1.0, "DROPOFF", 9.0),
+        ("g", "open", 0, 0, 1.0, 1.0, "pickup", 1.0), ("h", None, 0, 0, 1.0, 1.0, "pickup", 1.0), ("i", "still", 0, 0, None, 1.0, "pickup", 1.0),
+        ("j", "still", 0, None, 2.0, 2.0, "dropoff", 7.0),
+    ]
+    stored = rides.well_formed_points(_messages(spark, points))
+    degree = 6371 * 3.141592653589793 / 180
+    for stretch in (1, 10, 10_000):
+        found = {r.ride_id: r for r in trip_records(stored, stretch).collect()}
+        assert set(found) == {"r", "still"}
+        r = found["r"]
+        assert (r.pickup_longitude, r.dropoff_longitude, r.fare) == (0.0, 0.0, None)
+        assert abs(r.distance_km - 5 * degree) < 1e-6
+        assert found["still"].pickup_latitude is None and found["still"].dropoff_time is None
+        assert (found["still"].fare, found["still"].distance_km) == (7.0, 0.0)
+    assert trip_records(stored.where("false")).count() == 0
+
+
+def test_opposite_places_are_half_the_globe_apart(spark):
+    one = spark.range(1).select(
+        great_circle_km(*(F.lit(float(x)) for x in (30, 20, -30, -160))).alias("half"), great_circle_km(F.lit(1.0), F.lit(None).cast("double"), F.lit(1.0), F.lit(1.0)).alias("none")
+    ).first()
+    assert abs(one.half - 6371 * 3.141592653589793) < 1e-3 and one.none is None
+
+
+def _deliver(spark, points, topic, per_file=3):
+    publish(_messages(spark, points).coalesce(1), topic, max_records_per_file=per_file)
+
+
+def test_totals_survive_redelivery_late_points_and_a_failed_batch(spark, tmp_path, monkeypatch):
+    points = [(f"m{i}", f"r{i % 3}", i, (i * 7) % 200, 40.0 - i % 2 / 50, -0.001, "pickup" if i < 3 else "enroute", float(i)) for i in range(30)]
+    topic, sums, changes = (str(tmp_path / x) for x in ("topic", "sums", "changes"))
+    stream = lambda: read_topic_stream(spark, topic, _messages(spark, points[:1]).schema, 1)
+
+    def run():
+        rides.add_area_activity(stream(), sums, str(tmp_path / "areas"))
+        rides.latest_state_changes(stream(), changes, str(tmp_path / "state"))
+
+    _deliver(spark, points[10:20] + points[12:14], topic)
+    run()
+    _deliver(spark, points[:18], topic)
+    # Each handler now fails once, right after its batch was written.
+    failures = []
+
+    def failing_once(write, name):
+        def wrapped(*args):
+            write(*args)
+            if name not in failures:
+                failures.append(name)
+                raise OSError("made-up failure after the write")
+
+        return wrapped
+
+    monkeypatch.setattr(rides, "_write_days", failing_once(rides._write_days, "areas"))
+    monkeypatch.setattr(rides, "append_batch", failing_once(rides.append_batch, "state"))
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException):
+            run()
+    assert failures == ["areas", "state"]
+    run()
+    _deliver(spark, points, topic)
+    run()
+    want = Counter()
+    for _, _, i, minute, latitude, longitude, status, _ in points:
+        want[(dt.datetime(2024, 6, 17, 10) + dt.timedelta(hours=(58 + minute) // 60), math.floor(latitude * 100), -1)] += 1
+    found = rides.area_activity(spark, sums).collect()
+    assert {(r.hour, r.lat_cell, r.lon_cell): r.n_points for r in found} == dict(want)
+    assert sum(r.n_pickups for r in found) == 3 and sum(r.revenue for r in found) == 45.0
+    state = {r.ride_id: (r.last_point_idx, r.last_meter_reading, r.n_points) for r in rides.current_state(spark, changes).collect()}
+    assert state == {"r0": (27, 27.0, 10), "r1": (28, 28.0, 10), "r2": (29, 29.0, 10)}
+
+
+def test_trouble_with_the_error_table_does_not_stop_the_points(spark, sf0001, tmp_path, monkeypatch):
+    msgs = spark.read.parquet(f"{sf0001}/ride_messages.parquet")
+    topic, table, errors = (str(tmp_path / x) for x in ("topic", "points", "errors"))
+    publish(msgs, topic, max_records_per_file=300)
+    run = lambda: rides.ingest(read_topic_stream(spark, topic, msgs.schema, 2), table, errors, str(tmp_path / "ck"))
+    with monkeypatch.context() as broken:
+        broken.setattr(rides, "append_batch", lambda *_: 1 / 0)
+        with pytest.raises(StreamingQueryException):
+            run()
+    stored = rides.read_points(spark, table).count()
+    run()
+    assert rides.read_points(spark, table).count() == stored == rides.well_formed_points(msgs).count()
+    outcomes = {r.outcome: r["count"] for r in rides.classify_messages(msgs).groupBy("outcome").count().collect()}
+    assert read_batches(spark, errors).count() == outcomes["error"]

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, MapType, StringType, StructField, StructType
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 ENVELOPE_SCHEMA = StructType(
     [
         StructField("event_id", StringType()),
@@ -78,17 +81,30 @@ def consume(
     subscription: str,
     handler: Callable[[DataFrame, int], None],
     name: str | None = None,
+    stateful: bool = False,
 ) -> StreamingQuery:
     """Drain the backlog once: hand each bounded micro-batch to ``handler``, then commit.
 
     Runs with ``availableNow`` and returns when the backlog is handled. A batch whose
     handler fails is not committed and is handed over again on restart, so handlers
-    must be idempotent per batch id (the sinks in this package are).
+    must be idempotent per batch id (the sinks in this package are). A ``stateful`` stream
+    keeps its state on the executors' disks, so a batch pays for the keys it touches only.
     """
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", subscription).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    if stateful:
+        conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.start()
+    finally:
+        # The query has its own copy of the settings from here on.
+        if stateful and before is None:
+            conf.unset(STATE_STORE)
+        elif stateful:
+            conf.set(STATE_STORE, before)
     query.awaitTermination()
     return query
 
