@@ -69,3 +69,38 @@ def test_files_on_disk_keep_their_names(spark, tmp_path):
     # Spark's file sources do not list zero-byte files; a landed zero-byte bundle is
     # audited only when it arrives as a (file_name, content) row.
     assert names == ["a b+c.json"]
+
+
+def test_resources_are_stored_once(spark, sf001):
+    files = spark.read.parquet(f"{sf001}/patient_bundles.parquet").collect()
+    held = {}
+    for r in sorted(files, key=lambda r: r.file_name):
+        try:
+            entries = json.loads(r.content)["entry"]
+        except (ValueError, KeyError, TypeError):
+            continue
+        for resource in [e.get("resource") for e in entries]:
+            key = resource.get("resourceType"), resource.get("id")
+            if isinstance(key[0], str) and isinstance(key[1], str):
+                held.setdefault(key, {}).setdefault(r.file_name, resource)
+    found = {(r.resource_type, r.resource_id): r for r in bundles.fhir_resource_store(spark, sf001).collect()}
+    assert found.keys() == held.keys()
+    for key, by_file in held.items():
+        assert (found[key].first_src, found[key].n_files) == (min(by_file), len(by_file))
+        assert json.loads(found[key].resource) == by_file[min(by_file)]
+
+
+def test_unusable_entries_are_set_aside(spark, tmp_path):
+    # Made-up bundles: ids that are numbers, missing parts, an entry that is no object, and a repeated resource.
+    entries = [
+        {"resource": {"resourceType": "Claim", "id": "1", "n": 1.50, "deep": {"é": [None, True]}}}, {"resource": {"resourceType": "Claim", "id": 1}},
+        {"resource": {"id": "1"}}, {"fullUrl": "x"}, 7, {"resource": {"resourceType": "Claim", "id": "1", "n": 2}}, {"resource": {"resourceType": "claim", "id": "1"}},
+    ]
+    rows = [("b.json", json.dumps({"entry": entries})), ("a.json", '{"entry": '), ("c.json", json.dumps({"entry": entries[5:6]})), ("d.json", "{}"), ("e.json", '{"entry": 3}')]
+    docs = documents.parse_documents(spark.createDataFrame(rows, "file_name string, content string"))
+    found = {(r.resource_type, r.resource_id): r for r in bundles.store_resources(docs, str(tmp_path / "store")).collect()}
+    assert found.keys() == {("Claim", "1"), ("claim", "1")}
+    claim = found["Claim", "1"]
+    assert json.loads(claim.resource) == entries[0]["resource"] and (claim.first_src, claim.n_files) == ("b.json", 2)
+    aside = {(r.src, r.position): r.problem for r in spark.read.parquet(str(tmp_path / "store" / "set_aside")).collect()}
+    assert aside == {("a.json", 0): documents.UNPARSABLE} | {("b.json", k): documents.UNNAMED for k in (1, 2, 3, 4)}

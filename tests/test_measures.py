@@ -85,3 +85,20 @@ def test_classification_agrees_with_python_csv_reader(spark, sf001):
             want_bad[raw] += 1
     assert Counter(tuple(r) for r in measures.csv_load_with_rejects(spark, sf001).collect()) == want_good
     assert Counter(r.RawContent for r in measures.csv_rejects(spark, sf001).collect()) == want_bad
+
+
+def test_landed_files_are_accounted_for_line_by_line(spark, tmp_path):
+    folder, big = tmp_path / "landing", 2**62
+    (folder / "day 1+").mkdir(parents=True)
+    (folder / "day 1+" / "a.csv").write_bytes(f"﻿name;n;m\r\n\"x;y\";{big};1\n{'z'};{big};\nq;{big};-3\n\nbad;x;1\nname;n;m\n".encode())
+    (folder / "b.csv").write_text("only;bad")
+    (folder / "c.txt").write_text("not;2;3\n")
+    (tmp_path / "schema.json").write_text('[{"name": "name", "type": "STRING"},\n {"name": "n", "type": "INTEGER"}, {"name": "m", "type": "INT64"}]')
+    where = [str(tmp_path / x) for x in ("schema.json", "table", "errors")]
+    found = measures.load_landed_files(spark, str(folder), *where, pattern="*.csv", delimiter=";")
+    rows = {r.file_name: tuple(r)[1:] for r in found.collect()}
+    assert rows == {"day 1+/a.csv": (7, 3, 1, 3, 3 * big, -2), "b.csv": (1, 0, 1, 0, None, None)}
+    assert sorted(r.name for r in spark.read.parquet(where[1]).collect()) == ["q", "x;y", "z"]
+    assert {r.RawContent for r in spark.read.parquet(where[2]).collect()} == {"bad;x;1", "only;bad"}
+    measures.load_landed_files(spark, str(folder / "b.csv"), *where, delimiter=";", headers=False)
+    assert spark.read.parquet(where[1]).count() == 3 and spark.read.parquet(where[2]).count() == 3

@@ -4,15 +4,15 @@ import json
 from pyspark.sql import functions as F
 
 from tributary.operators import relational
-from tributary.plans import measures
+from tributary.plans import bundles, measures
 from tributary.sinks import tables
 from tributary.sources import files
-from tributary.sources.sql import sql_query
+from tributary.sources.sql import sql_query, stored_sql_query
 
 
 def test_declared_schema_spellings():
     fields = [{"name": "dim", "type": "STRING"}, {"name": "amt", "type": "INTEGER", "mode": "REQUIRED"}, {"name": "x", "type": "FLOAT64"}]
-    for spec in (fields, {"fields": fields}, {"BigQuerySchema": fields}, json.dumps(fields)):
+    for spec in (fields, {"fields": fields}, {"columns": fields}, json.dumps(fields)):
         s = tables.declared_schema(spec)
         assert [(f.name, f.dataType.simpleString(), f.nullable) for f in s.fields] == [
             ("dim", "string", True), ("amt", "bigint", False), ("x", "double", True)]
@@ -44,11 +44,11 @@ def test_replace_append_partition_and_drop(spark, tmp_path):
     assert not spark.catalog.tableExists("replace_test")
     schema = tables.declared_schema([{"name": "ride_id", "type": "STRING"}, {"name": "distance", "type": "FLOAT"}, {"name": "timestamp", "type": "TIMESTAMP"}])
     # Two made-up ride records; one distance does not cast and stays null.
-    recs = spark.createDataFrame([("1234", "10.5", "2024-06-17T10:00:00Z"), ("5678", "x", "2024-06-17T10:05:00-04:00")], "ride_id string, distance string, timestamp string")
+    recs = spark.createDataFrame([("north-1", "0.75", "2023-02-03T04:05:06Z"), ("south-2", "far", "2023-02-03T04:05:06-04:00")], "ride_id string, distance string, timestamp string")
     tables.table_append_typed(recs, str(tmp_path / "rides"), schema)
     back = tables.table_append_typed(recs, str(tmp_path / "rides"), schema)
     got = sorted((r.ride_id, r.distance, r.timestamp) for r in back.collect())
-    assert got == sorted([("1234", 10.5, dt.datetime(2024, 6, 17, 10, 0)), ("5678", None, dt.datetime(2024, 6, 17, 14, 5))] * 2)
+    assert got == sorted([("north-1", 0.75, dt.datetime(2023, 2, 3, 4, 5, 6)), ("south-2", None, dt.datetime(2023, 2, 3, 8, 5, 6))] * 2)
     events = spark.createDataFrame([(dt.datetime(2024, 6, d, 12), d) for d in (17, 18, 19, 20)] + [(None, 0)], "ts timestamp, n long")
     tables.write_partitioned_by_day(events.withColumn("day", tables.day_column(F.col("ts"))), str(tmp_path / "days"))
     sel = tables.read_days(spark, str(tmp_path / "days"), "2024-06-18", "2024-06-19")
@@ -58,11 +58,12 @@ def test_replace_append_partition_and_drop(spark, tmp_path):
 def test_text_and_json_objects(spark, tmp_path):
     (tmp_path / "a b+c.json").write_text('{"x": 1}')
     (tmp_path / "bad.json").write_text('{"x": ')
-    (tmp_path / "note.txt").write_text("not json")
+    (tmp_path / "note.txt").write_text("not json,\n\nin three lines\n")
     docs = {r.file_name: r.doc is not None for r in files.scan_json_documents(spark, str(tmp_path)).collect()}
     assert docs == {"a b+c.json": True, "bad.json": False}
     texts = {r.file_name: r.content for r in files.scan_text_objects(spark, str(tmp_path), "*.txt").collect()}
-    assert texts == {"note.txt": "not json"}
+    assert texts == {"note.txt": "not json,\n\nin three lines\n"}
+    assert files.read_text_object(spark, str(tmp_path / "note.txt")) == texts["note.txt"]
 
 
 def test_small_relational_helpers(spark):
@@ -83,3 +84,35 @@ def test_small_relational_helpers(spark):
     res = sql_query(spark, "SELECT s, count(*) AS n FROM t WHERE k >= :lo GROUP BY s", {"t": df}, {"lo": 2})
     assert sorted(tuple(r) for r in res.collect()) == [("a", 1), ("b", 2)]
     assert relational.union_all(df, df).count() == 8
+
+
+def test_every_stored_file_is_listed_and_audited(spark, tmp_path):
+    # Made-up bundles; names hold characters that paths are encoded with.
+    patient = '{"resource": {"resourceType": "Patient", "id": "p"}}'
+    stored = {
+        "a b+c%20.json": '{"entry": [%s, %s]}' % (patient, patient), "é%2B.json": "{}", "empty.json": "", "cut.json": '{"entry": [', "bytes.json": b"\xff{}", "other.txt": "",
+    }
+    for name, content in stored.items():
+        (tmp_path / name).write_bytes(content if isinstance(content, bytes) else content.encode())
+    for folder in (str(tmp_path), f"file://{tmp_path}"):
+        found = {r.src: (r.size_bytes, r.status, r.n_patients) for r in bundles.audit_bundle_files(spark, folder).collect()}
+        assert found == {
+            "a b+c%20.json": (len(stored["a b+c%20.json"]), "ok", 2), "é%2B.json": (2, "no patients", 0), "empty.json": (0, "unparsable", 0),
+            "cut.json": (11, "unparsable", 0), "bytes.json": (3, "unparsable", 0),
+        }
+    assert {r.file_name: bytes(r.content) for r in files.scan_all_objects(spark, str(tmp_path), ".txt").collect()} == {"other.txt": b""}
+
+
+def test_stored_sql_runs_over_the_callers_tables(spark, tmp_path):
+    (tmp_path / "report.sql").write_text("-- Rows by key.\nSELECT k, count(*) AS n\nFROM given\nWHERE k > :low GROUP BY k;\n")
+    given = spark.createDataFrame([(1,), (2,), (2,)], "k long")
+    assert sorted(map(tuple, stored_sql_query(spark, str(tmp_path / "report.sql"), {"given": given}, {"low": 0}).collect())) == [(1, 1), (2, 2)]
+
+
+def test_signature_follows_the_files(spark, tmp_path):
+    table = str(tmp_path / "t")
+    spark.range(5).write.parquet(table)
+    before = files.files_signature(spark, table)
+    assert files.files_signature(spark, table) == before
+    spark.range(1).write.mode("append").parquet(table)
+    assert files.files_signature(spark, table) != before

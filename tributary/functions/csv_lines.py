@@ -13,10 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
-# Each field is matched together with the comma before it (the line gets a leading
-# comma), so every match consumes input and an empty first field is not skipped.
+# Each field is matched together with the delimiter before it (the line gets a leading
+# one), so every match consumes input and an empty first field is not skipped.
 # Possessive repeats keep the matcher from recursing on long quoted cells.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*)'
+FIELD_PATTERN = r'{0}("(?:[^"]++|"")*+"|[^{0}"]*)'
 INTEGER_TEXT = r"\A-?[0-9]+\z"
 NUMBER_TEXT = r"\A-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z"
 
@@ -30,10 +30,16 @@ def strip_bom(line: Column) -> Column:
     return F.regexp_replace(line, "^\ufeff", "")
 
 
-def split_fields(line: Column) -> Column:
-    """Raw field texts (quotes still on); null when the line does not split cleanly."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
-    return F.when(F.array_join(fields, ",") == line, fields)
+def split_fields(line: Column, delimiter: str = ",") -> Column:
+    """Raw field texts (quotes still on); null when the line does not split cleanly.
+
+    The delimiter is one character other than the quote.
+    """
+    if len(delimiter) != 1 or delimiter in '"\r\n':
+        raise ValueError(f"not a delimiter: {delimiter!r}")
+    pattern = FIELD_PATTERN.format(f"\\x{{{ord(delimiter):x}}}")
+    fields = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(pattern), 1)
+    return F.when(F.array_join(fields, delimiter) == line, fields)
 
 
 def unquote(raw: Column) -> Column:
@@ -47,14 +53,14 @@ def unquote(raw: Column) -> Column:
     )
 
 
-def classify_csv_line(line: Column, schema: StructType, header: str | None) -> tuple[Column, Column, Column]:
+def classify_csv_line(line: Column, schema: StructType, header: str | None, delimiter: str = ",") -> tuple[Column, Column, Column]:
     """Returns ``(kind, record, error)`` for one physical line.
 
     ``kind`` is 'skip' (header or empty line), 'good' or 'bad'; ``record`` is the typed
     struct for good lines; ``error`` names the first problem of a bad line.
     """
     text = strip_bom(strip_line_end(line))
-    raw = split_fields(text)
+    raw = split_fields(text, delimiter)
     n = len(schema.fields)
     values = [unquote(F.get(raw, i)) for i in range(n)]
     typed, problems = [], []

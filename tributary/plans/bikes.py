@@ -17,6 +17,7 @@ from tributary.operators.model_store import ModelStore
 from tributary.session import prepare, run_dir, ship_package
 from tributary.sinks.tables import drop_table, table_replace
 from tributary.sources.files import files_signature, read_table, table_path
+from tributary.sources.sql import stored_sql_query
 
 TRAIN_FROM = "2016-01-01 00:00:00"
 TRAIN_TO = "2017-01-01 00:00:00"
@@ -258,6 +259,26 @@ def parquet_load_replace_count(spark: SparkSession, data_dir: str, table: str =
     return spark.createDataFrame(rows, "n_rows bigint, n_columns int, column_names array<string>")
 
 
+# Spark SQL over ``bike_trips``: each station's departures, arrivals and net flow by day.
+STATION_FLOW_REPORT = """
+WITH moves AS (
+    SELECT to_date(starttime) AS flow_date, start_station_id AS station_id, 1 AS departed, 0 AS arrived
+    FROM bike_trips WHERE start_station_id IS NOT NULL
+    UNION ALL
+    SELECT to_date(stoptime), end_station_id, 0, 1
+    FROM bike_trips WHERE end_station_id IS NOT NULL AND stoptime IS NOT NULL
+)
+SELECT flow_date, station_id, sum(departed) AS departures, sum(arrived) AS arrivals, sum(arrived) - sum(departed) AS net_flow
+FROM moves
+GROUP BY flow_date, station_id
+"""
+
+
+def trips_report(spark: SparkSession, data_dir: str, text_object: str) -> DataFrame:
+    """The result of the SQL text stored at ``text_object``, such as ``STATION_FLOW_REPORT``, over ``bike_trips``."""
+    return stored_sql_query(spark, text_object, {"bike_trips": trips(spark, data_dir)})
+
+
 # Checking SQL (DuckDB, tables registered as views under their names) for the
 # queries whose result is fully determined; the tests compare each query with it.
 
@@ -393,3 +414,17 @@ SELECT start_station_id, forecast_timestamp, forecast_value,
        forecast_value - 1.96 * sqrt(var_h) AS lower_95, forecast_value + 1.96 * sqrt(var_h) AS upper_95
 FROM var
 """
+
+STATION_FLOW_SQL = """
+WITH gone AS (
+    SELECT CAST(timezone('UTC', starttime) AS DATE) AS flow_date, start_station_id AS station_id, count(*) AS departures
+    FROM bike_trips WHERE start_station_id IS NOT NULL GROUP BY ALL
+),
+come AS (
+    SELECT CAST(timezone('UTC', stoptime) AS DATE) AS flow_date, end_station_id AS station_id, count(*) AS arrivals
+    FROM bike_trips WHERE end_station_id IS NOT NULL AND stoptime IS NOT NULL GROUP BY ALL
+)
+SELECT flow_date, station_id, coalesce(departures, 0) AS departures, coalesce(arrivals, 0) AS arrivals,
+       coalesce(arrivals, 0) - coalesce(departures, 0) AS net_flow
+FROM gone FULL JOIN come USING (flow_date, station_id)
+"""

@@ -55,6 +55,18 @@ def term_market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def term_rank_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How terms move between lists: rank, places gained since the list before, and when last listed."""
+    listed = search_terms(spark, data_dir).groupBy("refresh_date", "term").agg(F.min("rank").alias("search_rank"))
+    # One row per list, so this window stays small however many terms the lists hold.
+    dates = listed.select("refresh_date").distinct().withColumn("previous_date", F.lag("refresh_date").over(Window.orderBy("refresh_date")))
+    earlier = Window.partitionBy("term").orderBy("refresh_date")
+    seen = listed.withColumn("last_listed", F.lag("refresh_date").over(earlier)).withColumn("last_rank", F.lag("search_rank").over(earlier))
+    moved = seen.join(dates, "refresh_date").withColumn("previous_rank", F.when(F.col("last_listed") == F.col("previous_date"), F.col("last_rank")))
+    change = F.col("previous_rank") - F.col("search_rank")
+    return moved.select("refresh_date", "term", "search_rank", "previous_date", "previous_rank", change.alias("rank_change"), "last_listed")
+
+
 def _gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.prepare_gazetteer(read_table(spark, data_dir, "entity_phrases"))
 
@@ -170,3 +182,14 @@ WITH rep AS ({ENTITY_TREND_REPORT_SQL}),
 per AS (SELECT refresh_date, ent, count(*) AS n FROM rep GROUP BY ALL)
 SELECT refresh_date, ent, n, (n / sum(n) OVER (PARTITION BY refresh_date))::DOUBLE AS share FROM per
 """
+
+TERM_RANK_MOVEMENTS_SQL = """
+WITH listed AS (SELECT refresh_date, term, min(rank) AS search_rank FROM search_terms GROUP BY ALL),
+dated AS (
+    SELECT l.*, (SELECT max(refresh_date) FROM search_terms s WHERE s.refresh_date < l.refresh_date) AS previous_date FROM listed l
+)
+SELECT d.refresh_date, d.term, d.search_rank, d.previous_date, p.search_rank AS previous_rank,
+       p.search_rank - d.search_rank AS rank_change,
+       (SELECT max(refresh_date) FROM listed e WHERE e.term = d.term AND e.refresh_date < d.refresh_date) AS last_listed
+FROM dated d LEFT JOIN listed p ON p.term = d.term AND p.refresh_date = d.previous_date
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -66,13 +68,21 @@ def scan_csv_declared(
     )
 
 
+def decoded_path(path_col: Column) -> Column:
+    """A file path as stored: Spark reports paths URL-encoded, but with a literal '+'."""
+    return F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B")))
+
+
 def decoded_file_name(path_col: Column) -> Column:
-    """Base name of a file path as stored on disk.
+    """Base name of a file path as stored on disk."""
+    return decoded_path(F.regexp_extract(path_col, r"([^/]*)$", 1))
 
-    Spark reports file paths URL-encoded; a literal '+' must survive the decoding.
-    """
-    base = F.regexp_extract(path_col, r"([^/]*)$", 1)
-    return F.url_decode(F.replace(base, F.lit("+"), F.lit("%2B")))
+
+def name_under(folder: str, path_col: Column) -> Column:
+    """A file's path relative to the folder that was read."""
+    root = re.sub(r"^\w+:(//[^/]*)?", "", folder).rstrip("/") + "/"
+    path = decoded_path(path_col)
+    return F.substring(path, F.instr(path, root) + len(root), F.length(path))
 
 
 def scan_text_objects(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
@@ -80,10 +90,10 @@ def scan_text_objects(spark: SparkSession, path: str, glob: str | None = None) -
 
     Zero-byte files yield no row from Spark's file sources.
     """
-    reader = spark.read.option("wholetext", True)
+    reader = spark.read
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.text(path)
+    df = reader.text(path, wholetext=True)
     return df.select(
         decoded_file_name(F.col("_metadata.file_path")).alias("file_name"),
         F.col("value").alias("content"),
@@ -106,6 +116,26 @@ def scan_binary_objects(spark: SparkSession, path: str, glob: str | None = None)
     )
 
 
+def scan_all_objects(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
+    """``(file_name, size_bytes, content)`` of every file right under ``path``, zero-byte ones included.
+
+    Spark's DataFrame sources leave out files without bytes, so the files are listed and
+    read through Hadoop's input format, which doesn't: on any storage that Spark reads,
+    and spread over tasks by size. Names that begin with a dot or an underscore are
+    hidden, as everywhere in Spark. A file must fit a task's memory.
+    """
+    files = spark.sparkContext.binaryFiles(path, spark.sparkContext.defaultParallelism)
+    named = files.map(lambda file: (file[0].rsplit("/", 1)[1], len(file[1]), bytearray(file[1])))
+    found = spark.createDataFrame(named, "file_name string, size_bytes long, content binary")
+    return found.where(F.col("file_name").endswith(suffix)) if suffix else found
+
+
+def read_text_object(spark: SparkSession, path: str) -> str:
+    """One stored text object as a string; '' if it is empty."""
+    row = spark.read.text(path, wholetext=True).first()
+    return row["value"] if row else ""
+
+
 def scan_json_documents(spark: SparkSession, path: str, glob: str = "*.json") -> DataFrame:
     """One JSON document per file: (file_name, content, doc) with ``doc`` a variant.
 
