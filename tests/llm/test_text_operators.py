@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -9,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 from tributary.llm import byte_bpe, columns, packing, personal_data, quality, repetition, textarrays, toxicity
@@ -167,3 +169,18 @@ def test_plan_fills_gaps_exactly():
         used.update({k: n * times for k, n in Counter(pattern).items()})
     assert used == counts
     assert sum(times for _, times in plan) == -(-sum(k * n for k, n in counts.items()) // packing.CAPACITY)
+
+
+def test_word_ids_equal_the_library():
+    # Made-up words of letters, signs and characters whose lower case or composed form is special.
+    rng = random.Random(5)
+    letters = "aBcéÉÿŸİıßΣσςǅжЖ中あ0²'’.,;:!?#$%&*+-/<=>@|~\"()[]{}_\\\0̸́̇ 　​😀ﬁ×÷"
+    words = ["".join(rng.choices(letters, k=rng.randrange(1, 8))) for _ in range(8000)]
+    words += ["İ:", "İ.", "<|endoftext|>", "<|ENDOFTEXT|>", "x<|endoftext|>.", "É.", "É", "é", "don't."] * 20
+    texts = [" ".join(rng.choices(words, k=9)) for _ in range(2000)] + ["", None, " ", "\0", "a \0 b", *words[-9:]]
+    tokenizer = packing.WordTokenizer(packing.read_tokenizer())
+    library = tokenizers.Tokenizer.from_str(packing.read_tokenizer())
+    for part in (texts[:1000], texts[1000:]):
+        ids, first = tokenizer.encode(pa.array(part, pa.string()))
+        for k, text in enumerate(part):
+            assert ids[first[k] : first[k + 1]].tolist() == library.encode(text or "", add_special_tokens=False).ids

@@ -31,13 +31,49 @@ from tributary.llm.columns import free_name, on_text, table
 CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
+# A worker remembers the ids of so many words, at about 40 bytes each.
 REMEMBERED_WORDS = 500_000
-SIGNS = ".,;:!?#$%&*+-/<=>@|~\"()[]{}"
+WORDS_PER_CALL = 100
+PORTION_BYTES = 1 << 22
 PIECES_PER_RANKING = 500_000
 
+_SIGN = np.isin(np.arange(256), np.frombuffer(b".,;:!?#$%&*+-/<=>@|~\"()[]{}", np.uint8))
+_LETTER = np.isin(np.arange(256), np.frombuffer(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8))
+
+
+def _plain_letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to letters of A-Z or of U+00C0 to U+00FF, whose lower case is one letter too."""
+    plain = _LETTER[data]
+    if len(data) > 1:
+        accented = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0xBF) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+        plain[:-1] |= accented
+        plain[1:] |= accented
+    return plain
+
+
+def _parts(words: ta.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bounds and hashes of the words; words of plain letters before signs are cut in two, letters and signs.
+
+    Hashes of plain letters don't depend on case.
+    """
+    data, start, end = words.data, words.start, words.end
+    others, capitals = np.zeros((2, len(data) + 1), np.int32)
+    np.cumsum(~_plain_letters(data), out=others[1:])
+    np.cumsum(data != ta.LOWER[data], out=capitals[1:])
+    last = np.where(_SIGN[data], -1, np.arange(len(data)))
+    np.maximum.accumulate(last, out=last)
+    stem = np.maximum(last[end - 1] + 1, start) if len(end) else start
+    plain = (stem > start) & (others[stem] == others[start])
+    cut = np.flatnonzero(plain & (stem < end))
+    again = plain & ((stem < end) | (capitals[end] > capitals[start]))
+    start, end = np.insert(start, cut + 1, stem[cut]), np.insert(end, cut, stem[cut])
+    hashes, again = np.insert(words.hash, cut, 0), np.flatnonzero(np.insert(again, cut, True))
+    hashes[again] = ta.hash_in_pieces(data, start[again], end[again], ta.LOWER)
+    return start, end, hashes
+
 
 class WordTokenizer:
-    """Token ids by a lower-casing tokenizer that encodes words, and letters and signs within them, alone.
+    """Token ids by a lower-casing tokenizer that encodes words alone, and letters and signs within them.
 
     Each distinct word is encoded once and remembered by its hash. A word of letters followed by
     signs has the ids of the letters, then those of the signs, so forms that differ by
@@ -49,42 +85,44 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        self._mark = self._tokenizer.encode("\0", add_special_tokens=False).ids
         self._forget()
 
-    @staticmethod
-    def _split(word: str) -> tuple[str, str]:
-        letters = word.rstrip(SIGNS)
-        # The capital sigma's lower case depends on its place in a word.
-        if letters.isalpha() and "\u03a3" not in letters:
-            return letters.lower(), word[len(letters) :]
-        return word, ""
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        halves = list(map(self._split, words))
-        parts = list({part for half in halves for part in half}.difference(self._parts))
-        for part, encoded in zip(parts, self._tokenizer.encode_batch_fast(parts, add_special_tokens=False), strict=True):
-            self._parts[part] = np.array(encoded.ids, "<u4").tobytes()
-        return [self._parts[a] + self._parts[b] for a, b in halves]
-
-    def _learn(self, words: ta.Words, unknown: np.ndarray) -> None:
-        """Encode words by their positions and add them to the table of known hashes."""
-        hashes, first = np.unique(words.hash[unknown], return_index=True)
-        at = unknown[first]
-        raw = words.data.tobytes()
-        found = self._encode_words([raw[a:b].decode() for a, b in zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)])
-        length = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        start = len(self._ids) + np.cumsum(length) - length
-        self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(found), "<u4")])
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row and how many each has; many words go into one call, a mark between them."""
+        alone = [k for k, word in enumerate(words) if b"\0" in word]
+        if alone or len(self._mark) != 1:
+            found = [e.ids for e in self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+            return np.array([x for ids in found for x in ids], np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+        joined = [b" \0 ".join([*words[k : k + WORDS_PER_CALL], b""]).decode() for k in range(0, len(words), WORDS_PER_CALL)]
+        found = self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
+        marks = np.flatnonzero(ids == self._mark[0])
+        return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+
+    def _learn(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> None:
+        """Encode words that are not in the table yet and add them by their hashes."""
+        hashes, first = np.unique(hashes, return_index=True)
+        raw = data.tobytes()
+        words = [raw[a:b] for a, b in zip(start[first].tolist(), end[first].tolist(), strict=True)]
+        ids, length = self._encode_words(words)
+        begin = len(self._ids) + np.cumsum(length) - length
+        self._ids = np.concatenate([self._ids, ids])
         keys = np.concatenate([self._known.keys, hashes])
-        order = np.argsort(keys)
+        order = np.argsort(keys, kind="stable")
+        self._entry = np.concatenate([self._entry, len(self._start) + np.arange(len(hashes))])[order]
         self._known = ta.Lookup(keys[order])
-        self._start = np.concatenate([self._start, start])[order]
-        self._length = np.concatenate([self._length, length])[order]
+        self._start = np.concatenate([self._start, begin])
+        self._length = np.concatenate([self._length, length])
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """Entries of words by their hashes, -1 for unknown ones; later words don't move them."""
+        at = self._known.find(hashes)
+        return np.where(at < 0, -1, self._entry[at]) if len(self._entry) else at
 
     def _forget(self) -> None:
-        self._parts: dict[str, bytes] = {"": b""}
         self._known = ta.Lookup(np.zeros(0, np.uint64))
-        self._start = self._length = np.zeros(0, np.int64)
+        self._entry = self._start = self._length = np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,19 +130,20 @@ class WordTokenizer:
         if len(self._known.keys) > REMEMBERED_WORDS:
             self._forget()
         words = ta.words(texts)
-        at = self._known.find(words.hash)
+        start, end, hashes = _parts(words)
+        at = self._find(hashes)
         unknown = np.flatnonzero(at < 0)
         if len(unknown):
-            self._learn(words, unknown)
-            at = self._known.find(words.hash)
+            self._learn(words.data, start[unknown], end[unknown], hashes[unknown])
+            at[unknown] = self._find(hashes[unknown])
         length = self._length[at]
         before = np.zeros(len(at) + 1, np.int64)
         np.cumsum(length, out=before[1:])
         ids = self._ids[np.arange(before[-1]) + np.repeat(self._start[at] - before[:-1], length)]
-        return ids, before[words.first]
+        return ids, before[np.searchsorted(start, words.offsets)]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _loaded(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
@@ -115,8 +154,8 @@ def token_pieces(text: Column, definition: str, capacity: int = CAPACITY, end_id
 
     def cut(texts: pa.Array) -> pa.Array:
         offsets, rows = [0], []
-        for at in range(0, len(texts), 256):
-            ids, first = _loaded(definition).encode(texts[at : at + 256])
+        for portion in ta.portions(texts, PORTION_BYTES):
+            ids, first = _loaded(definition).encode(portion)
             for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
                 own = ids[a:b].astype("<u4").tobytes() + end
                 for piece, start in enumerate(range(0, len(own) // 4, capacity)):

@@ -167,15 +167,6 @@ def find_runs(codes: np.ndarray, first: np.ndarray, min_length: int = MIN_LENGTH
     return start[once], length[once], period[once]
 
 
-def _portions(texts: pa.Array):
-    """Slices of at most PORTION_BYTES, or of one longer text."""
-    offsets, at = ta.text_bytes(texts)[1], 0
-    while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + PORTION_BYTES, "right")) - 1)
-        yield texts.slice(at, to - at)
-        at = to
-
-
 def _collapse(texts: pa.Array, min_length: int) -> tuple[list[np.ndarray], np.ndarray, list[bytes]]:
     words = ta.words(texts)
     salt = words.doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -199,7 +190,7 @@ def periodic_runs(text: Column, min_length: int = MIN_LENGTH) -> Column:
     """Struct of a text's ``runs`` and its ``collapsed`` words, which keep the first period of each run."""
 
     def search(texts: pa.Array) -> pa.Array:
-        parts = [_collapse(portion, min_length) for portion in _portions(texts)]
+        parts = [_collapse(portion, min_length) for portion in ta.portions(texts, PORTION_BYTES)]
         fields = [np.concatenate([part[0][k] for part in parts] or [np.zeros(0)]).astype(np.int64) for k in range(3)]
         offsets = np.concatenate([[0], *(part[1] for part in parts)]).cumsum().astype(np.int32)
         runs = pa.StructArray.from_arrays([pa.array(x) for x in fields], ["start", "length", "period"])

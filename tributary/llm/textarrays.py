@@ -120,6 +120,26 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: np.nd
     return mix(sums + length.astype(np.uint64))
 
 
+def hash_in_pieces(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: np.ndarray = SAME) -> np.ndarray:
+    """Like ``hash_spans``, some spans at a time, as hashing needs some tens of bytes for each byte of text."""
+    parts, at = [np.zeros(0, np.uint64)], 0
+    size = np.cumsum(end - start)
+    while at < len(start):
+        to = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + CHUNK_BYTES, "right")))
+        parts.append(hash_spans(data, start[at:to], end[at:to], fold))
+        at = to
+    return np.concatenate(parts)
+
+
+def portions(column: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Slices of a text column of at most ``size`` bytes each, or of one longer text."""
+    offsets, at = text_bytes(column)[1], 0
+    while at < len(column):
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
+        yield column.slice(at, to - at)
+        at = to
+
+
 def prefix_hashes(
     data: np.ndarray, start: np.ndarray, length: np.ndarray, sizes: tuple[int, ...], fold: np.ndarray = SAME
 ) -> np.ndarray:
