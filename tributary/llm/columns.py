@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,16 +13,18 @@ from pyspark.sql import functions as F
 from tributary import session
 
 ROWS_PER_BATCH = 2000
+BYTES_PER_BATCH = 4 << 20
 
 
 def ready(spark: SparkSession) -> SparkSession:
     """Make this package importable on the workers and keep Arrow batches small.
 
-    Texts can be long, so a batch holds at most 2,000 of them.
+    Texts can be long, so a batch ends after 2,000 rows or 4 MB, whichever comes first.
     """
     session.prepare(spark)
     session.ship_package(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES_PER_BATCH))
     return spark
 
 
@@ -38,8 +42,25 @@ def free_name(df: DataFrame, base: str) -> str:
 
 
 def on_text(function: Callable[..., pa.Array], returns: str, *columns: Column) -> Column:
-    """Apply an Arrow-to-Arrow function to columns, batch by batch."""
-    return F.arrow_udf(function, returns)(*columns)
+    """Apply an Arrow-to-Arrow function to columns, batch by batch.
+
+    Spark uses its Python workers again for later stages, so each batch gives its memory back.
+    """
+
+    def apply(*arrays: pa.Array) -> pa.Array:
+        try:
+            return function(*arrays)
+        finally:
+            release_memory()
+
+    return F.arrow_udf(apply, returns)(*columns)
+
+
+def release_memory() -> None:
+    """Return memory that is free, but held for later use, to the operating system."""
+    pa.default_memory_pool().release_unused()
+    with suppress(OSError, AttributeError):  # Only the GNU C library has this call.
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def struct_of(**fields) -> pa.StructArray:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 
 from tributary import session
 from tributary.llm import textarrays as ta
-from tributary.llm.columns import free_name, on_text, table
+from tributary.llm.columns import free_name, on_text, release_memory, table
 
 CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-# A worker remembers the ids of so many words, at about 40 bytes each.
+# A task remembers the ids of so many words, at about 40 bytes each.
 REMEMBERED_WORDS = 500_000
 WORDS_PER_CALL = 100
 PORTION_BYTES = 1 << 22
@@ -143,31 +143,39 @@ class WordTokenizer:
         return ids, before[np.searchsorted(start, words.offsets)]
 
 
-@lru_cache(maxsize=1)
-def _loaded(definition: str) -> WordTokenizer:
-    return WordTokenizer(definition)
+def _cut(ids: np.ndarray, first: np.ndarray, capacity: int, end: bytes) -> pa.Array:
+    """Pieces of each text's ids and the end id."""
+    offsets, rows = [0], []
+    for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
+        own = ids[a:b].astype("<u4").tobytes() + end
+        for piece, start in enumerate(range(0, len(own) // 4, capacity)):
+            part = own[4 * start : 4 * (start + capacity)]
+            rows.append((piece, start, len(part) // 4, zlib.crc32(part)))
+        offsets.append(len(rows))
+    values = np.array(rows, np.int64).reshape(-1, 4)
+    fields = [pa.array(values[:, 0].astype(np.int32)), *(pa.array(values[:, k]) for k in (1, 2, 3))]
+    pieces = pa.StructArray.from_arrays(fields, ["piece", "start", "length", "ids_crc32"])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pieces)
 
 
 def token_pieces(text: Column, definition: str, capacity: int = CAPACITY, end_id: int = END_ID) -> Column:
-    """Array of (piece, start, length, ids_crc32) of a text's ids and the end id, cut only where longer than ``capacity``."""
+    """Array of (piece, start, length, ids_crc32) of a text's ids and the end id, cut only where longer than ``capacity``.
+
+    Known words are remembered for the length of a task.
+    """
     end = np.array([end_id], "<u4").tobytes()
 
-    def cut(texts: pa.Array) -> pa.Array:
-        offsets, rows = [0], []
-        for portion in ta.portions(texts, PORTION_BYTES):
-            ids, first = _loaded(definition).encode(portion)
-            for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
-                own = ids[a:b].astype("<u4").tobytes() + end
-                for piece, start in enumerate(range(0, len(own) // 4, capacity)):
-                    part = own[4 * start : 4 * (start + capacity)]
-                    rows.append((piece, start, len(part) // 4, zlib.crc32(part)))
-                offsets.append(len(rows))
-        values = np.array(rows, np.int64).reshape(-1, 4)
-        fields = [pa.array(values[:, 0].astype(np.int32)), *(pa.array(values[:, k]) for k in (1, 2, 3))]
-        pieces = pa.StructArray.from_arrays(fields, ["piece", "start", "length", "ids_crc32"])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pieces)
-
-    return on_text(cut, "array<struct<piece:int,start:long,length:long,ids_crc32:long>>", text)
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = WordTokenizer(definition)
+        for texts in batches:
+            parts = [_cut(*tokenizer.encode(portion), capacity, end) for portion in ta.portions(texts, PORTION_BYTES)]
+            yield pa.concat_arrays(parts)
+            release_memory()
+        del tokenizer
+        release_memory()
+
+    returns = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
+    return F.arrow_udf(cut, returns)(text)
 
 
 class _Lengths:

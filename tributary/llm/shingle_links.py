@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tributary import session
 from tributary.llm import textarrays as ta
-from tributary.llm.columns import free_name, on_text, ready, table
+from tributary.llm.columns import free_name, on_text, ready, release_memory, table
 from tributary.operators.graph import connected_components
 
 SHINGLE_WORDS = 3
@@ -147,6 +147,7 @@ def _sets_of(texts: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
                         found[node] = shingles.tobytes()
             columns = [pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["node", "shingles"])
+            release_memory()
 
     sets = texts.select("text").mapInArrow(read, "node long, shingles binary")
     return sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.any_value("shingles").alias("shingles"))
@@ -237,6 +238,7 @@ def shingle_links(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERCEN
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         root = compare_sets([np.frombuffer(x, np.uint64) for x in rows["shingles"]], percent)
         node = rows["node"].to_numpy()
+        release_memory()
         return pd.DataFrame({"src": node, "dst": node[root]})[root != np.arange(len(node))]
 
     edges = compared.groupBy("key", "one", "two").applyInPandas(compare, "src long, dst long")
