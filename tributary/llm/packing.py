@@ -170,7 +170,6 @@ def token_pieces(text: Column, definition: str, capacity: int = CAPACITY, end_id
         for texts in batches:
             parts = [_cut(*tokenizer.encode(portion), capacity, end) for portion in ta.portions(texts, PORTION_BYTES)]
             yield pa.concat_arrays(parts)
-            release_memory()
         del tokenizer
         release_memory()
 
