@@ -204,26 +204,28 @@ def repeated(keys: np.ndarray) -> np.ndarray:
 
 
 class Lookup:
-    """Positions of 64-bit keys in a sorted array; a bitmap settles most absent keys cheaply."""
+    """Positions of 64-bit hashes in a sorted array without repeats, found from where their leading bits begin."""
 
-    BITS = 22
+    BITS = 21
 
     def __init__(self, keys: np.ndarray):
         self.keys = keys
-        self._bits = min(self.BITS, max(10, int(len(keys) * 16).bit_length()))
-        self._seen = np.zeros(1 << self._bits, bool)
-        self._seen[self._slot(keys)] = True
+        self._bits = min(self.BITS, max(10, int(len(keys) * 4).bit_length()))
+        self._first = np.zeros((1 << self._bits) + 1, np.int32)
+        np.cumsum(np.bincount(self._slot(keys), minlength=1 << self._bits), out=self._first[1:])
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return (keys >> np.uint64(64 - self._bits)).astype(np.int64)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         out = np.full(len(keys), -1, np.int64)
-        if not len(self.keys):
-            return out
-        maybe = np.flatnonzero(self._seen[self._slot(keys)])
-        wanted = keys[maybe]
-        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-        hit = self.keys[at] == wanted
-        out[maybe[hit]] = at[hit]
+        slot = self._slot(keys)
+        at, end = self._first[slot], self._first[slot + 1]
+        left = np.flatnonzero(at < end)
+        at, end, wanted = at[left], end[left], keys[left]
+        while len(left):
+            hit = self.keys[at] == wanted
+            out[left[hit]] = at[hit]
+            on = np.flatnonzero(~hit & (at + 1 < end))
+            left, at, end, wanted = left[on], at[on] + 1, end[on], wanted[on]
         return out
