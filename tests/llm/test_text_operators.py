@@ -1,6 +1,7 @@
 """Operators that judge each text alone, against plain Python versions."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -95,7 +96,7 @@ def test_personal_data_patterns_and_added_spans(spark, odd):
         "é ann.lee@mail.example.com, 4111 1111 1111 1111", "a@b@c.example.org x@y 1.2.3.4.5 300.1.1.1 +1 (555) 555-0100.",
         "@@ 1.2 +12 9@ a.@b-.c-", "call +44 20 5550 0100 or 10.0.0.7", "a" * 50_000 + " 1" * 9,
     ]
-    field = personal_data.fit_field(texts * 20)
+    field = personal_data.learn_field(spark.createDataFrame([(t,) for t in texts * 20], "text string"))
     docs = odd.select("text").union(spark.createDataFrame([(t,) for t in texts], "text string"))
     for row in docs.select("text", personal_data.personal_data(F.col("text"), field).alias("r")).select("text", "r.*").collect():
         plain = _plain_spans(row.text or "")
@@ -105,12 +106,47 @@ def test_personal_data_patterns_and_added_spans(spark, odd):
     assert masked == "call <phone> or <ip>"
 
 
-def test_equal_tokens_get_equal_labels():
-    # An invented number that fails the card check, beside ones that pass it.
-    texts = ["pay 4111111111111111 now", "see page 12 of 30"] * 30
-    field = personal_data.fit_field(texts)
-    spans = personal_data.find_spans(["pay 4111111111111112 now, then 4111111111111112 again, page 12"], field)
-    assert spans[0] == [[]] and [s[0] for s in spans[1][0]] == [2, 2]
+def _field(texts):
+    return personal_data.fit_field(*np.unique(personal_data.examples_of(texts), axis=0, return_counts=True))
+
+
+@pytest.mark.parametrize(("text", "found"), [
+    # Invented numbers and names, each written again without its telling sign.
+    ("Office: +44 20 5550 0100. " + "word " * 300 + "Ask at (020) 5550 0100 today", ["phone:(020) 5550 0100"]),
+    ("In 2019 5555550100 and 555-555-0100, later +1 (555) 555-0100", ["phone:5555550100", "phone:555-555-0100"]),
+    ("Host 10.20.30.40 is ip-10-20-30-40 or 10-20-30-40", ["ip:10-20-30-40"] * 2),
+    ("Card 4111 1111 1111 1111, that is 4111.1111.1111.1111", ["card:4111.1111.1111.1111"]),
+    ("Mail ann.lee@example.com; the user ann.lee, not ann.leeds or lee", ["email:ann.lee"]),
+])
+def test_distant_copies_decide(text, found):
+    field = _field(["Call +44 20 5550 0100 now", "Order 5550100200, part 12-34-56-78, 4111111111111112"] * 30)
+    base, every = personal_data.find_spans([text], field)
+    added = [f"{personal_data.KINDS[k]}:{text[a:b]}" for k, a, b in every[0] if (k, a, b) not in base[0]]
+    assert sorted(added) == sorted(found)
+    alone = personal_data.SkipChainField(field.none, field.chain, 0.0)
+    assert personal_data.find_spans([text], alone)[1] == base
+
+
+def test_numbers_without_a_recognised_copy_are_none():
+    # Invented numbers: failed checks stay out however often they occur, and so do plain long numbers.
+    texts = ["pay 4111111111111112, then 4111111111111112 or 4111.1111.1111.1112", "300.1.1.1 and 300-1-1-1", "order 5550100200, order 5550100200", "v1.2.3.4567"]
+    assert personal_data.find_spans(texts, _field(texts * 20))[1] == [[], [], [], []]
+    assert personal_data.find_spans(texts, _field([]))[1] == [[], [], [], []]
+
+
+def test_message_passing_is_exact_on_a_tree():
+    field = personal_data.SkipChainField(np.linspace(-1, 2, personal_data.LOOKS), 0.7, 1.5)
+    seen, look = np.array([-1, 4, -1, -1]), np.array([3, 5, 7, 9])
+    chain, skip = np.array([[0, 1], [2, 3]]), np.array([[1, 2]])
+    spare = np.zeros(4, int)
+    got = field.marginals(personal_data.Mentions(spare, spare, spare, seen, look, chain, skip))
+    want = np.zeros_like(got)
+    for labels in itertools.product(range(personal_data.LABELS), repeat=4):
+        if labels[1] == 4:
+            score = sum(field.none[x] for x, k, s in zip(look, labels, seen, strict=True) if k == 0 and s < 0)
+            score += sum(0.7 * (labels[a] == labels[b]) for a, b in chain) + sum(1.5 * (labels[a] == labels[b]) for a, b in skip)
+            want[range(4), labels] += np.exp(score)
+    assert np.allclose(got, want / want.sum(1, keepdims=True), atol=1e-3)
 
 
 def _classified(spark, words, other):
