@@ -31,7 +31,6 @@ from tributary.llm.labelled import fit_sigmoid, probability, training_texts
 TRAINING_ROWS = 16_000
 DISCOUNT = 1.0
 SPREADS = 4.0
-MODEL_ROWS = 1 << 19
 THRESHOLD = 0.5
 BEGINNINGS = (3, 4, 5, 6, 7, 8, 10)  # bytes
 _NOT_LETTER = ~ta.LETTERS
@@ -110,14 +109,16 @@ def _estimate(parent: np.ndarray, node: np.ndarray, count: np.ndarray, types: np
     total, at = ratio.copy(), up
     for _ in BEGINNINGS:
         total, at = total + ratio[at], up[at]
-    return ToxicityModel(nodes, total[:-1])
+    # A word that isn't found takes the sum of its longest known beginning, so nodes that add nothing can go.
+    adds = ratio[:-1] != 0
+    return ToxicityModel(ta.Lookup(node[adds]), total[:-1][adds])
 
 
 def fit_toxicity(rows: DataFrame) -> ToxicityModel:
     """Fit both models on ``text`` and ``label``; a fifth of the rows only sets the probability scale.
 
-    The model that reaches the driver has at most MODEL_ROWS nodes a level: it keeps
-    those with more than their share of all counts.
+    All branches that keep a count after the discount reach the driver; the limit on the
+    number of labelled texts bounds them.
     """
     ready(rows.sparkSession)
     held = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
@@ -131,10 +132,9 @@ def fit_toxicity(rows: DataFrame) -> ToxicityModel:
     branches = words.select("toxic", "ordinary", F.explode(F.arrays_zip(
         F.concat(F.array(F.lit(0).cast("long")), steps).alias("parent"), steps.alias("node")
     )).alias("b")).where("b.node is not null")
-    least = max(DISCOUNT, totals.sum() / MODEL_ROWS)
     nodes = branches.groupBy("b.parent", "b.node").agg(
         F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"), F.count("*").alias("types")
-    ).where(F.col("toxic") + F.col("ordinary") > F.lit(float(least)))
+    ).where(F.col("toxic") + F.col("ordinary") > F.lit(DISCOUNT))
     parent, node, *count, types = nodes.toPandas().to_numpy(np.int64).T.copy()
     model = _estimate(parent.view(np.uint64), node.view(np.uint64), np.array(count), types, totals, n_types)
     if totals.min() == 0:
