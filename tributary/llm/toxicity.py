@@ -10,7 +10,7 @@ log-likelihoods, normalised by length and scaled to a probability on rows kept o
 the counts.
 
 Defined cases: null and empty texts have no words and get the probability of a text
-without evidence; without training rows of both classes all texts get the same score;
+without evidence; without training rows of both classes all texts score almost 0;
 repeated rows get equal scores; an empty table gives an empty result.
 """
 
@@ -32,6 +32,8 @@ TRAINING_ROWS = 16_000
 DISCOUNT = 1.0
 SPREADS = 4.0
 THRESHOLD = 0.5
+NOTHING_LEARNED = (0.0, -20.0)
+UNSCALED = (1.0, -2.0)  # Where the rows for the scale lack a class, a text without evidence is ordinary.
 BEGINNINGS = (3, 4, 5, 6, 7, 8, 10)  # bytes
 _NOT_LETTER = ~ta.LETTERS
 
@@ -138,13 +140,14 @@ def fit_toxicity(rows: DataFrame) -> ToxicityModel:
     parent, node, *count, types = nodes.toPandas().to_numpy(np.int64).T.copy()
     model = _estimate(parent.view(np.uint64), node.view(np.uint64), np.array(count), types, totals, n_types)
     if totals.min() == 0:
+        model.scale = NOTHING_LEARNED
         return model
 
     def score(text: pa.Array) -> pa.Array:
         return pa.array(model.raw(text))
 
     scored = rows.where(held).select(on_text(score, "double", F.col("text")).alias("raw"), "label").toPandas()
-    model.scale = fit_sigmoid(scored["raw"].to_numpy(), scored["label"].to_numpy())
+    model.scale = fit_sigmoid(scored["raw"].to_numpy(), scored["label"].to_numpy()) if scored["label"].nunique() == 2 else UNSCALED
     return model
 
 
