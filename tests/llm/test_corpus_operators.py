@@ -138,3 +138,40 @@ def test_forward_recursion_is_exact():
         for token in text[1:]:
             log, alpha = log + math.log10(alpha.sum()), alpha / alpha.sum() @ move * emit[token]
         assert math.isclose(log + math.log10(alpha.sum()), value, rel_tol=1e-9)
+
+
+def _without_repeats(rows, min_words):
+    """Plain version for texts of lower-case lines: a unit is a line."""
+    seen, out = set(), {}
+    for key, text in sorted(rows, key=lambda r: (r[0] is None, r[0])):
+        if text is None:
+            out[key] = None
+            continue
+        runs, at, last = [], 0, False
+        for line in text.split("\n"):
+            words = line.lower().split()
+            repeated = bool(words) and tuple(words) in seen
+            if repeated and last:
+                runs[-1] = [runs[-1][0], at + len(line), runs[-1][2] + len(words)]
+            elif repeated:
+                runs.append([at, at + len(line), len(words)])
+            if words:
+                seen.add(tuple(words))
+                last = repeated
+            at += len(line) + 1
+        for start, end, words in reversed(runs):
+            text = text[:start] + text[end:] if words >= min_words else text
+        out[key] = text
+    return out
+
+
+@pytest.mark.parametrize(("min_words", "common"), [(1, 1), (5, 4), (5, 10_000)])
+def test_removed_passages_equal_plain_python(spark, monkeypatch, min_words, common):
+    # Some lines are far more frequent than others, so both ways of joining them take part.
+    monkeypatch.setattr(passages, "COMMON_DIGESTS", common)
+    rng = random.Random(7)
+    lines = ["", *(" ".join(f"w{rng.randrange(40)}" for _ in range(rng.randrange(1, 5))) for _ in range(60))]
+    rows = [(i, "\n".join(rng.choice(lines[: rng.choice((3, 61))]) for _ in range(rng.randrange(9)))) for i in range(120)] + [(None, lines[5]), (500, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.text for r in passages.remove_repeats(docs, min_words=min_words).collect()}
+    assert found == _without_repeats(rows, min_words)

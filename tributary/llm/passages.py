@@ -25,6 +25,7 @@ from tributary.llm import textarrays as ta
 from tributary.llm.columns import free_name, on_text, ready, table
 
 MIN_WORDS = 25
+COMMON_DIGESTS = 10_000
 _END = np.isin(np.arange(256), np.frombuffer(b".!?", np.uint8))
 UNITS = "array<struct<digest:long,start:int,end:int,words:int>>"
 
@@ -99,8 +100,15 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", min_words: int = MIN
     marked = docs.select(rank.alias("rank"), F.xxhash64("text").alias("text_hash"), on_text(units, UNITS, F.col("text")).alias("units"))
     each = marked.checkpoint().select("rank", "text_hash", F.posexplode("units").alias("pos", "unit")).select("rank", "text_hash", "pos", "unit.*")
     here = F.struct("rank", "text_hash", "pos")
-    earliest = each.groupBy("digest").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first != last").drop("last")
-    repeats = each.join(earliest, "digest").where(here != F.col("first"))
+    counted = each.groupBy("digest").agg(F.min(here).alias("first"), F.max(here).alias("last"), F.count("*").alias("n"))
+    earliest = counted.where("first != last").drop("last").checkpoint()
+    # At most COMMON_DIGESTS digests can hold such a share of all repeats, so they are safe to broadcast.
+    least = (earliest.agg(F.sum("n")).first()[0] or 0) / COMMON_DIGESTS
+    common, rare = earliest.where(F.col("n") >= least).drop("n"), earliest.where(F.col("n") < least).drop("n")
+    known = each.join(F.broadcast(common.withColumnRenamed("first", "common")), "digest", "left")
+    often = known.where(F.col("common").isNotNull() & (here != F.col("common"))).drop("common")
+    seldom = known.where("common is null").drop("common").join(rare, "digest").where(here != F.col("first")).drop("first")
+    repeats = often.unionByName(seldom)
     by_doc = repeats.groupBy("rank", "text_hash").agg(F.collect_list(F.struct("pos", "start", "end", "words")).alias("units"))
     spans = by_doc.select("rank", F.col("text_hash").alias("digest"), on_text(_runs(min_words), "array<struct<start:int,end:int>>", F.col("units")).alias("removed"))
     return spans.where(F.size("removed") > 0)
