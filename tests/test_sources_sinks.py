@@ -116,3 +116,11 @@ def test_signature_follows_the_files(spark, tmp_path):
     assert files.files_signature(spark, table) == before
     spark.range(1).write.mode("append").parquet(table)
     assert files.files_signature(spark, table) != before
+
+
+def test_many_small_files_are_read_by_several_tasks(spark, tmp_path):
+    for k in range(100):
+        (tmp_path / f"{k} +%20é.txt").write_bytes(b"x" * (k % 3))
+    found = files.scan_all_objects(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert {r.file_name: (r.size_bytes, bytes(r.content)) for r in found} == {f"{k} +%20é.txt": (k % 3, b"x" * (k % 3)) for k in range(100)}
+    assert len({r.task for r in found if r.size_bytes}) > 1
