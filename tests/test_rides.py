@@ -329,3 +329,16 @@ def test_trouble_with_the_error_table_does_not_stop_the_points(spark, sf0001, tm
     assert rides.read_points(spark, table).count() == stored == rides.well_formed_points(msgs).count()
     outcomes = {r.outcome: r["count"] for r in rides.classify_messages(msgs).groupBy("outcome").count().collect()}
     assert read_batches(spark, errors).count() == outcomes["error"]
+
+
+@pytest.mark.parametrize("job", [jobs.taxi_area_demand])
+def test_many_small_files_take_one_batch(spark, tmp_path, sf0001, monkeypatch, job):
+    messages = spark.read.parquet(f"{sf0001}/ride_messages.parquet")
+    messages.repartition(20).write.parquet(str(tmp_path / "ride_messages.parquet"))
+    monkeypatch.setattr(jobs, "run_dir", lambda spark, purpose: str(tmp_path / purpose))
+    rows = lambda found: sorted(map(str, found.drop("revenue").collect()))
+    found = rows(job(spark, str(tmp_path)))
+    # availableNow may end with a batch without data, which only tidies the state.
+    assert len(list(tmp_path.glob("*/_checkpoint/commits/[0-9]*"))) <= 2
+    monkeypatch.undo()
+    assert found == rows(job(spark, sf0001))
