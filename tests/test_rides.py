@@ -331,7 +331,7 @@ def test_trouble_with_the_error_table_does_not_stop_the_points(spark, sf0001, tm
     assert read_batches(spark, errors).count() == outcomes["error"]
 
 
-@pytest.mark.parametrize("job", [jobs.taxi_area_demand])
+@pytest.mark.parametrize("job", [jobs.taxi_area_demand, jobs.ride_latest_state_upsert])
 def test_many_small_files_take_one_batch(spark, tmp_path, sf0001, monkeypatch, job):
     messages = spark.read.parquet(f"{sf0001}/ride_messages.parquet")
     messages.repartition(20).write.parquet(str(tmp_path / "ride_messages.parquet"))
