@@ -342,3 +342,16 @@ def test_many_small_files_take_one_batch(spark, tmp_path, sf0001, monkeypatch, j
     assert len(list(tmp_path.glob("*/_checkpoint/commits/[0-9]*"))) <= 2
     monkeypatch.undo()
     assert found == rows(job(spark, sf0001))
+
+
+def test_state_is_kept_in_few_partitions(spark, tmp_path, sf0001, monkeypatch):
+    monkeypatch.setattr(jobs, "run_dir", lambda spark, purpose: str(tmp_path / purpose))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        jobs.ride_latest_state_upsert(spark, sf0001)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = list(tmp_path.glob("*/_checkpoint/state/0/[0-9]*"))
+    assert 0 < len(partitions) <= 2 * spark.sparkContext.defaultParallelism
