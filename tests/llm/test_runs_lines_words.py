@@ -2,9 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tributary import session
@@ -154,3 +156,17 @@ def test_variants_equal_brute_force(spark, monkeypatch, min_chars):
     found = {r.word: list(r)[1:] for r in spelling_variants.spelling_variants(docs, min_chars).collect()}
     assert found == _variants(texts, min_chars, 3)
     assert spelling_variants.spelling_variants(docs.where("false")).count() == 0
+
+
+def test_words_of_a_batch_are_counted_without_a_python_string_for_each():
+    # Made-up texts; only A-Z change case, and the signs for times and divided by count as letters.
+    texts = pa.array([None, "", "Ébène ébène EBÈNE, eb×÷ne\0short 1ſtreet", "-" + "Plain Words " * 20_000 + "Ωmega", "tiny"])
+    tracemalloc.start()
+    found = spelling_variants.words_of_batch(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    expected = {"Ébène": 1, "ébène": 1, "ebÈne": 1, "eb×÷ne": 1, "short": 1, "treet": 1, "plain": 20_000, "words": 20_000}
+    assert [{w["word"]: w["n"] for w in row} for row in found.to_pylist()] == [expected, {}, {}, {}, {}]
+    assert peak < 100_000
+    assert spelling_variants.words_of_batch(texts[:0]).to_pylist() == []
+    assert spelling_variants.words_of_batch(texts[:2], 0).to_pylist() == [[], []]

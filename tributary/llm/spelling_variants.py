Count the words of spelling_variants with Arrow functions

Symptom: spelling_variants used 662 CPU seconds for each GB of documents, most of them in Python workers.
Evidence: The stage that counts words took 215 of about 270 task seconds. Changing A-Z to lower case through a Python table was half of the counting itself, and every word became a Python string.
Fix: Each batch is put in lower case, split and counted by Arrow's own functions; the counts and what is done with them stay the same. Spark's regular expressions with the same rules needed slightly more CPU time.
Effect: at 0.6 GB of input CPU 961 -> 888 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 55 -> 41 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6010 -> 4446 s, shuffle 2.56 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 135 -> 100 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 0.6 GB of input CPU 566 -> 528 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 78 -> 78 MB.

@@ -14,42 +14,42 @@ occur; a word without neighbours is its own root; an empty table gives no words.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary import session
-from tributary.llm.columns import on_text, ready
+from tributary.llm.columns import on_text, ready, struct_of
 
 MIN_CHARS = 5
 MIN_COUNT = 3
 THIRDS = 3
-WORD = "[A-Za-zÀ-ÿ]+"
-_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+LETTERS = "A-Za-zÀ-ÿ"
+WORD = f"[{LETTERS}]+"
+BETWEEN_WORDS = f"[^{LETTERS}]+"
 # Rows held at once by a task, besides its largest group, and words looked up at once.
 ROWS_AT_ONCE = 50_000
 QUERIES_AT_ONCE = 20_000
 
 
-def word_counts(docs: DataFrame, min_chars: int = MIN_CHARS, min_count: int = MIN_COUNT) -> DataFrame:
-    """``(word, n)`` of the words in ``text``, with A-Z in lower case, that are long and frequent enough."""
-    find = re.compile(WORD)
+def words_of_batch(texts: pa.Array, min_chars: int = MIN_CHARS) -> pa.Array:
+    """The long enough words of a batch with their counts, all in its first row, so that each comes once."""
+    words = pc.split_pattern_regex(pc.ascii_lower(texts), BETWEEN_WORDS).flatten()
+    # A text that begins or ends between words gives an empty one there.
+    found = words.filter(pc.greater_equal(pc.utf8_length(words), max(min_chars, 1))).value_counts()
+    ends = pa.array([0] + [len(found)] * len(texts), pa.int32())
+    return pa.ListArray.from_arrays(ends, struct_of(word=found.field("values"), n=found.field("counts")))
 
-    def count(texts: pa.Array) -> pa.Array:
-        # One list for a whole batch, so that a word comes once per batch.
-        found = Counter()
-        for text in texts:
-            found.update(find.findall((text.as_py() or "").translate(_LOWER)))
-        rows = [[(word, n) for word, n in found.items() if len(word) >= min_chars]] + [[]] * (len(texts) - 1)
-        return pa.array(rows[: len(texts)], pa.list_(pa.struct([("word", pa.string()), ("n", pa.int64())])))
 
-    counted = docs.select(F.explode(on_text(count, "array<struct<word:string,n:long>>", F.col("text"))).alias("w"))
+def word_counts(docs: DataFrame, min_chars: int = MIN_CHARS, min_count: int = MIN_COUNT) -> DataFrame:
+    """``(word, n)`` of the words in ``text``, with A-Z in lower case, that are long and frequent enough."""
+    found = on_text(lambda texts: words_of_batch(texts, min_chars), "array<struct<word:string,n:long>>", F.col("text"))
+    counted = docs.select(F.explode(found).alias("w"))
     return counted.groupBy("w.word").agg(F.sum("w.n").alias("n")).where(F.col("n") >= min_count)
 
 
