@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
 from tributary.functions.markup import readable_text
+from tributary.operators.summarize import summarize
 from tributary.plans import pages
 
 
@@ -71,6 +72,23 @@ def test_summaries_statuses_and_budget(spark):
     assert picked == sorted(picked, key=s.index)
 
 
+def test_summaries_shuffle_pages_and_not_their_words(spark):
+    # Made-up pages: a repeated key, a missing one, and texts without sentences or content words.
+    rows = [
+        ("a", "Rivers carry boats. Rain fell. Boats love rivers, and rivers love boats!\n\n \nTo be of it."),
+        ("b", "Lone words here. Other things there."), ("b", "Words again and words again. Other words."),
+        (None, "A page without a key."), ("c", ""), ("d", None), ("e", ".. to . be"), ("f", "long " * 12 + "tail. Later."),
+    ]
+    out = summarize(spark.createDataFrame(rows, "url string, text string"), "url", "text", 10)
+    # The texts, the list of keys and the finished summaries.
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange") == 3
+    assert {r.url: r.summary for r in out.collect()} == {
+        "a": "Rivers carry boats. Boats love rivers, and rivers love boats!",
+        "b": "Lone words here. Words again and words again.",
+        None: "", "c": "", "d": "", "e": ".. to . be", "f": " ".join(["long"] * 10),
+    }
+
+
 def test_page_summaries_on_tables(spark, sf001):
     out = pages.page_summaries(spark, sf001)
     assert out.columns == ["request_id", "url", "status", "summary"]

Deal pages out once in page_summaries instead of shuffling their words

Symptom: page_summaries wrote and read 62 MB in shuffles for 3 MB of stored pages and requests.
Evidence: Every word of a page was shuffled twice to find how often it occurs in the page, and every sentence twice more to get its score and its rank, each time with the page's URL.
Fix: The texts are dealt out by page before they are taken apart. Word counts, scores and ranks are windows within a page, so they need no further shuffle. A task gets about 2 million characters, however many pages there are.
Effect: at 1 GB of input CPU 563 -> 564 s, shuffle 0.90 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 386 -> 185 MB; at 6 GB of input CPU 1607 -> 1233 s, shuffle 6.67 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 44 -> 44 s, peak JVM execution memory of a task 638 -> 294 MB; with hot keys, at 1 GB of input CPU 476 -> 495 s, shuffle 0.90 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 386 -> 185 MB.

@@ -1,10 +1,10 @@
-"""Extractive page summaries within a token budget, as joins, aggregates and windows.
+"""Extractive page summaries within a token budget, as windows and aggregates.
 
 Sentences are scored by the mean in-page frequency of their content words (after
 Luhn, 1958). The best sentences are taken until the budget of whitespace-separated
 tokens is used (the first one cut when it alone is too long) and put back in page
-order. Every step is per page: a page's sentences are one window partition, bounded
-by the page, not by the table.
+order. Every step is per page, so the pages are dealt out once, before their texts are
+taken apart, and a page's words and sentences stay in its task.
 """
 
 from __future__ import annotations
@@ -20,20 +20,33 @@ STOPWORDS = [
 ]
 
 SENTENCE_SPLIT = r"(?<=[.!?])\s+|\n+"
+# Characters of text in a task; its words take tens of megabytes when they are sorted.
+CHARS_PER_TASK = 2_000_000
+
+
+def _dealt_by(pages: DataFrame, key: str, text: str) -> DataFrame:
+    """The pages with those of a key together, in as many tasks as their words need."""
+    chars = pages.agg(F.sum(F.char_length(text))).first()[0] or 0
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    return pages.select(key, text).repartition(max(cores, -(-chars // CHARS_PER_TASK)), key)
 
 
 def summarize(pages: DataFrame, key: str, text: str, max_tokens: int = 120) -> DataFrame:
     """``(key, summary)`` for each page; pages without text get ''."""
-    sentences = pages.select(key, F.posexplode(F.split(F.col(text), SENTENCE_SPLIT)).alias("pos", "sentence")).select(
+    dealt = _dealt_by(pages, key, text)
+    sentences = dealt.select(key, F.posexplode(F.split(F.col(text), SENTENCE_SPLIT)).alias("pos", "sentence")).select(
         key, "pos", F.trim("sentence").alias("sentence")
     ).where(F.col("sentence") != "")
-    sentences = sentences.withColumn("n_tokens", F.size(F.split("sentence", r"\s+")))
-    words = sentences.select(
-        key, "pos", F.explode(F.regexp_extract_all(F.lower("sentence"), F.lit(r"\p{L}[\p{L}'\-]*"), 0)).alias("w")
-    ).where(~F.col("w").isin(STOPWORDS) & (F.length("w") > 2))
-    freq = words.groupBy(key, "w").agg(F.count(F.lit(1)).alias("f"))
-    scores = words.join(freq, [key, "w"]).groupBy(key, "pos").agg(F.avg("f").alias("score"))
-    ranked = sentences.join(scores, [key, "pos"], "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
+    content = F.filter(
+        F.regexp_extract_all(F.lower("sentence"), F.lit(r"\p{L}[\p{L}'\-]*"), 0), lambda w: ~w.isin(STOPWORDS) & (F.length(w) > 2)
+    )
+    # One row for each content word, or one without a word; the first of a sentence carries its text.
+    words = sentences.select("*", F.posexplode_outer(content).alias("nth", "w")).withColumn(
+        "sentence", F.when(F.coalesce("nth", F.lit(0)) == 0, F.col("sentence"))
+    )
+    words = words.withColumn("f", F.when(F.col("w").isNotNull(), F.count("w").over(Window.partitionBy(key, "w"))))
+    scored = words.withColumn("score", F.coalesce(F.avg("f").over(Window.partitionBy(key, "pos")), F.lit(0.0)))
+    ranked = scored.where(F.col("sentence").isNotNull()).withColumn("n_tokens", F.size(F.split("sentence", r"\s+")))
     order = Window.partitionBy(key).orderBy(F.col("score").desc(), F.col("pos").asc())
     ranked = ranked.withColumn("rank", F.row_number().over(order)).withColumn(
         "used", F.sum("n_tokens").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
